@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 US_DATETIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
-def _part(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, US_DATETIME_PATTERN, index).cast("int")
-
-
 def parse_us_datetime(text: Column | str) -> Column:
-    """Wall-clock timestamp (without time zone) of US date-time text, or NULL."""
+    """Wall-clock timestamp (without time zone) of US date-time text, or NULL.
+
+    The pattern check runs first; the five numbers then come from one split
+    of the text, and ``try_make_timestamp_ntz`` rejects impossible days and
+    times without raising.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    minute = _part(text, 5)
-    valid = text.rlike(US_DATETIME_PATTERN) & (minute <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(
-        _part(text, 3), _part(text, 1), _part(text, 2),
-        _part(text, 4), minute, F.lit(0)))
+    parts = F.split(text, "[/ :]")
+
+    def num(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    return F.when(text.rlike(US_DATETIME_PATTERN), F.try_make_timestamp_ntz(
+        num(2), num(0), num(1), num(3), num(4), F.lit(0)))
 
 
 def date_key(day: Column | str) -> Column:

@@ -43,5 +43,7 @@ def fold_spelling(values: Column | str) -> Column:
                            if not ud.category(ch).startswith("M")).casefold()
         return batch.map(fold, na_action="ignore")
 
-    udf = F.pandas_udf(fold_batch, T.StringType())
+    # Marked non-deterministic so the optimizer never moves the fold below
+    # the aggregation that reduces rows to distinct spellings.
+    udf = F.pandas_udf(fold_batch, T.StringType()).asNondeterministic()
     return udf(F.col(values) if isinstance(values, str) else values)

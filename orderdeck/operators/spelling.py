@@ -10,7 +10,7 @@ spelling) that later joins back to the lines by exact string equality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck.functions.text import fold_spelling
@@ -30,11 +30,12 @@ def spelling_map(lines: DataFrame, columns: list[str], id_col: str = "OrderItemI
                      .agg(F.min(id_col).alias("FirstId"),
                           F.count(F.lit(1)).alias("Lines"))
                      .withColumn("Fold", fold_spelling("Spelling")))
-    classes = (spellings.groupBy("ColumnName", "Fold")
-                        .agg(F.min_by("Spelling", F.struct("FirstId", "Spelling")).alias("Canonical"),
-                             F.count(F.lit(1)).alias("Variants"),
-                             F.sum("Lines").alias("ClassLines")))
-    return spellings.join(classes, ["ColumnName", "Fold"])
+    cls = Window.partitionBy("ColumnName", "Fold")
+    first = cls.orderBy("FirstId", "Spelling").rowsBetween(Window.unboundedPreceding,
+                                                           Window.unboundedFollowing)
+    return (spellings.withColumn("Canonical", F.first("Spelling").over(first))
+                     .withColumn("Variants", F.count(F.lit(1)).over(cls))
+                     .withColumn("ClassLines", F.sum("Lines").over(cls)))
 
 
 def column_lookup(mapping: DataFrame, column: str) -> DataFrame:

@@ -20,8 +20,14 @@ from orderdeck.operators.versions import latest_per_key
 from orderdeck.plans.reports import MONEY_SUM, monthly_totals
 from orderdeck.plans.star import Star
 
-LATE = F.col("IsLateDelivery") == 1
-OVER_SCHEDULE = F.col("DaysForShippingReal") - F.col("DaysForShipmentScheduled")
+
+
+def _late() -> Column:
+    return F.col("IsLateDelivery") == 1
+
+
+def _over_schedule() -> Column:
+    return F.col("DaysForShippingReal") - F.col("DaysForShipmentScheduled")
 
 
 def _lines() -> Column:
@@ -35,7 +41,7 @@ def executive_kpis(star: Star) -> DataFrame:
         F.sum("OrderProfitPerOrder").alias("TotalProfit"),
         F.countDistinct("OrderId").alias("OrderCount"),
         F.avg("DeliveryDays").alias("AvgDeliveryDays"),
-        F.count_if(LATE).alias("_late"), _lines().alias("_lines"))
+        F.count_if(_late()).alias("_late"), _lines().alias("_lines"))
     return out.select("TotalSales", "TotalProfit",
                       percent("TotalProfit", "TotalSales").alias("ProfitMarginPct"),
                       "OrderCount", "AvgDeliveryDays",
@@ -48,7 +54,7 @@ def delivery_time_trend(star: Star) -> DataFrame:
                .agg(_lines().alias("OrderLineCount"),
                     F.avg("DaysForShippingReal").alias("AvgActualShippingDays"),
                     F.avg("DaysForShipmentScheduled").alias("AvgScheduledShippingDays"),
-                    F.count_if(LATE).alias("_late")))
+                    F.count_if(_late()).alias("_late")))
     return (out.select("YearMonth", "OrderLineCount", "AvgActualShippingDays",
                        "AvgScheduledShippingDays",
                        percent("_late", "OrderLineCount").alias("LateDeliveryPct"))
@@ -83,7 +89,7 @@ def shipping_mode_efficiency(star: Star) -> DataFrame:
                .agg(_lines().alias("OrderLineCount"),
                     F.count_if(F.col("IsLateDelivery") == 0).alias("_on_time"),
                     F.count("IsLateDelivery").alias("_flagged"),
-                    F.avg(OVER_SCHEDULE).alias("AvgDaysOverSchedule")))
+                    F.avg(_over_schedule()).alias("AvgDaysOverSchedule")))
     out = (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
               .withColumn("OnTimePct", percent("_on_time", "_flagged")))
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("OnTimePct"))).cast("int")
@@ -263,7 +269,7 @@ def order_summary(star: Star) -> DataFrame:
                      F.sum("OrderItemQuantity").alias("TotalUnits"),
                      F.sum("Sales").alias("TotalSales"),
                      F.sum("OrderProfitPerOrder").alias("TotalProfit"),
-                     F.max(F.coalesce(LATE, F.lit(False))).alias("AnyLate")))
+                     F.max(F.coalesce(_late(), F.lit(False))).alias("AnyLate")))
 
 
 def customer_value_summary(star: Star) -> DataFrame:
@@ -305,7 +311,7 @@ def market_month_sales(star: Star) -> DataFrame:
 def late_rate_by_market_mode(star: Star) -> DataFrame:
     """Late-delivery rate for each market and shipping mode."""
     per = (star.fact.groupBy("RegionKey", "ShippingModeKey")
-               .agg(_lines().alias("_n"), F.count_if(LATE).alias("_late")))
+               .agg(_lines().alias("_n"), F.count_if(_late()).alias("_late")))
     labelled = (per.join(broadcast_if_small(star.dim_region.select("RegionKey", "Market")), "RegionKey")
                    .join(broadcast_if_small(star.dim_shipping), "ShippingModeKey"))
     out = (labelled.groupBy("Market", "ShippingMode")
@@ -342,8 +348,8 @@ def discount_rate_profit(star: Star) -> DataFrame:
 def late_delivery_by_category(star: Star) -> DataFrame:
     """Late share and mean days over schedule per department and category."""
     per = (star.fact.groupBy("ProductCardId")
-               .agg(_lines().alias("_n"), F.count_if(LATE).alias("_late"),
-                    F.sum(OVER_SCHEDULE).alias("_over"), F.count(OVER_SCHEDULE).alias("_timed")))
+               .agg(_lines().alias("_n"), F.count_if(_late()).alias("_late"),
+                    F.sum(_over_schedule()).alias("_over"), F.count(_over_schedule()).alias("_timed")))
     labelled = per.join(star.dim_product.select("ProductCardId", "DepartmentName", "CategoryName"),
                         "ProductCardId")
     out = (labelled.groupBy("DepartmentName", "CategoryName")
@@ -359,7 +365,7 @@ def shipping_delay_distribution(star: Star) -> DataFrame:
     """Distribution of days over (or under) schedule per shipping mode."""
     timed = star.fact.where(F.col("DaysForShippingReal").isNotNull()
                             & F.col("DaysForShipmentScheduled").isNotNull())
-    per = (timed.groupBy("ShippingModeKey", OVER_SCHEDULE.cast("int").alias("DaysOverSchedule"))
+    per = (timed.groupBy("ShippingModeKey", _over_schedule().cast("int").alias("DaysOverSchedule"))
                 .agg(_lines().alias("LineCount")))
     labelled = per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
     mode = Window.partitionBy("ShippingMode")

@@ -24,6 +24,7 @@ from orderdeck.operators.spelling import spelling_map
 from orderdeck.plans import dimensions as D
 from orderdeck.plans.lines import ORDER_TS, SHIP_TS, prepare_lines
 from orderdeck.session import fresh_location, shared_root
+from orderdeck.sources.storage import move_into_place, path_exists, persist_table, remove_own_folder
 
 TABLE_NAMES = {
     "dim_date": "DimDate",
@@ -117,14 +118,18 @@ class LoadParts:
 
 
 def build_parts(order_lines: DataFrame, start: dt.date = S.CALENDAR_START,
-                end: dt.date = S.CALENDAR_END) -> LoadParts:
+                end: dt.date = S.CALENDAR_END, workdir: str | None = None) -> LoadParts:
     """Prepared lines, spelling classes and key lookups of ``order_lines``.
 
-    The spelling map and the region lookup are aggregates of the lines
-    (one row per distinct spelling or geography tuple); they are
-    checkpointed to the shared folder and counted before any broadcast.
+    With ``workdir`` the prepared lines are written there once and read
+    back, so the dimensions, fact and rejects do not each recompute the
+    latest versions. The spelling map and the region lookup are aggregates
+    of the lines (one row per distinct spelling or geography tuple); they
+    are checkpointed to the shared folder and counted before any broadcast.
     """
     prepared = prepare_lines(order_lines, start, end).select(*_STAR_INPUT)
+    if workdir is not None:
+        prepared = persist_table(prepared, f"{workdir}/_prepared")
     mapping = spelling_map(prepared, S.CANONICAL_COLUMNS).checkpoint()
     small = mapping.count() <= BROADCAST_ROW_LIMIT
     members, region_lookup = D.region_members(prepared, mapping, broadcast_map=small)
@@ -175,6 +180,21 @@ def write_star(star: Star, location: str) -> None:
             df.write.mode("overwrite").parquet(path)
 
 
+def load_star(order_lines: DataFrame, location: str, start: dt.date = S.CALENDAR_START,
+              end: dt.date = S.CALENDAR_END) -> LoadParts:
+    """Build the star of ``order_lines`` and write it under ``location``.
+
+    The prepared lines are stored once in a scratch folder beside the
+    output, read by every table of the load, and removed afterwards.
+    Returns the load's parts (lookups stay usable; ``prepared`` does not).
+    """
+    work = f"{location}/_work"
+    parts = build_parts(order_lines, start, end, workdir=work)
+    write_star(star_from_parts(parts, start, end), location)
+    remove_own_folder(order_lines.sparkSession, work)
+    return parts
+
+
 def read_star(spark: SparkSession, location: str) -> Star:
     """Reopen a star written by :func:`write_star`."""
     def read(name: str) -> DataFrame:
@@ -209,25 +229,6 @@ def _input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def _publish(spark: SparkSession, built: str, target: str) -> bool:
-    """Move a freshly written folder to ``target``; False if another run won."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(built)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = dst.getFileSystem(conf)
-    fs.mkdirs(dst.getParent())
-    if fs.exists(dst):
-        return False
-    return bool(fs.rename(src, dst))
-
-
 def stored_star(spark: SparkSession, source_dir: str, start: dt.date = S.CALENDAR_START,
                 end: dt.date = S.CALENDAR_END) -> Star:
     """The star of ``source_dir``/order_lines, built once and stored.
@@ -242,12 +243,12 @@ def stored_star(spark: SparkSession, source_dir: str, start: dt.date = S.CALENDA
     src = table_path(source_dir, "order_lines")
     sig = _input_signature(spark, [src], {"start": start, "end": end})
     target = f"{shared_root(spark)}/orderdeck/stars/{sig}"
-    if not _exists(spark, target + "/_PUBLISHED"):
+    if not path_exists(spark, target + "/_PUBLISHED"):
         built = fresh_location(spark, "building")
-        write_star(build_star(read_order_lines(spark, source_dir), start, end), built)
+        load_star(read_order_lines(spark, source_dir), built, start, end)
         spark.createDataFrame([(sig,)], "signature string").write.mode("overwrite").json(
             built + "/_PUBLISHED")
-        if not _publish(spark, built, target) and not _exists(spark, target + "/_PUBLISHED"):
+        if not move_into_place(spark, built, target) and not path_exists(spark, target + "/_PUBLISHED"):
             target = built
     return read_star(spark, target)
 
