@@ -265,3 +265,36 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.extract_arrival_lag(read_order_lines(spark, source_dir))
+
+
+# --- storage -------------------------------------------------------------------
+
+def _source_location(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """A stable folder under the shared root for outputs derived from ``source_dir``."""
+    from orderdeck.plans.star import input_signature
+    from orderdeck.session import shared_root
+    from orderdeck.sources.tables import table_path
+    sig = input_signature(spark, [table_path(source_dir, "order_lines")], {})
+    return f"{shared_root(spark)}/orderdeck/{kind}/{sig}"
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans.load import load_warehouse as load
+    return load(read_order_lines(spark, source_dir), _source_location(spark, source_dir, "warehouse"))
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans.load import publish_reports as publish
+    return publish(star_of(spark, source_dir), _source_location(spark, source_dir, "reports"))
+
+
+def fact_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans.load import fact_partitioned_write as write
+    return write(star_of(spark, source_dir).fact,
+                 _source_location(spark, source_dir, "fact_by_year"))
+
+
+def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.sources.csv_lines import parse_csv_lines
+    from orderdeck.sources.tables import read_order_csv
+    return parse_csv_lines(read_order_csv(spark, source_dir))

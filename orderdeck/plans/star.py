@@ -214,7 +214,7 @@ def read_star(spark: SparkSession, location: str) -> Star:
 # Reusing one stored load per input
 
 
-def _input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
+def input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
     """A digest of the input files (name, size, modification time) and options."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -241,7 +241,7 @@ def stored_star(spark: SparkSession, source_dir: str, start: dt.date = S.CALENDA
     from orderdeck.sources.tables import read_order_lines, table_path
 
     src = table_path(source_dir, "order_lines")
-    sig = _input_signature(spark, [src], {"start": start, "end": end})
+    sig = input_signature(spark, [src], {"start": start, "end": end})
     target = f"{shared_root(spark)}/orderdeck/stars/{sig}"
     if not path_exists(spark, target + "/_PUBLISHED"):
         built = fresh_location(spark, "building")
