@@ -298,3 +298,30 @@ def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderdeck.sources.csv_lines import parse_csv_lines
     from orderdeck.sources.tables import read_order_csv
     return parse_csv_lines(read_order_csv(spark, source_dir))
+
+
+# --- approximate measures and baskets -------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import approx
+    return approx.approx_distinct_customers(star_of(spark, source_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import approx
+    return approx.approx_sales_quantiles(star_of(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import approx
+    return approx.approx_top_products(star_of(spark, source_dir))
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import baskets
+    return baskets.product_pairs(star_of(spark, source_dir))
+
+
+def product_bundle_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import baskets
+    return baskets.product_bundle_components(star_of(spark, source_dir))
