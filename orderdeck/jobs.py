@@ -325,3 +325,20 @@ def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_bundle_components(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderdeck.plans import baskets
     return baskets.product_bundle_components(star_of(spark, source_dir))
+
+
+# --- models --------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import models
+    return models.customer_segments(star_of(spark, source_dir))
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import models
+    return models.late_delivery_classifier(star_of(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import models
+    return models.demand_forecast(star_of(spark, source_dir))
