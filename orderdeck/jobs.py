@@ -342,3 +342,17 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderdeck.plans import models
     return models.demand_forecast(star_of(spark, source_dir))
+
+
+# --- incremental loading ---------------------------------------------------------
+
+# A run catching up on a backlog applies it in at most this many upserts.
+CATCH_UP_MERGES = 6
+
+
+def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans.merge import merge_extracts
+    lines = read_order_lines(spark, source_dir)
+    extracts = lines.select("extracted_at").distinct().count()
+    per_merge = max(1, -(-extracts // CATCH_UP_MERGES))
+    return merge_extracts(lines, _source_location(spark, source_dir, "fact_merge"), per_merge)
