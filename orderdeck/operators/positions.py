@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck.operators.sizing import attach_totals
+from orderdeck.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -21,15 +22,23 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "Position",
                      partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) so positions
-    are reproducible when a task is retried.
+    ``order`` must be a total order (end it with a unique key). The rows
+    are checkpointed to the shared folder once (an action), so retried
+    tasks and later reads see the same positions.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The range bounds come from a sample of the input, and the input's
+    # order inside a task can differ between two evaluations after a
+    # shuffle. The tagged rows are therefore checkpointed once, so the
+    # per-partition counts and the rows they offset come from the same
+    # evaluation.
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
                     .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-                    .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)))
+                    .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
+                    .checkpoint())
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
