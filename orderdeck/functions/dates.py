@@ -52,6 +52,18 @@ def key_year_month(key: Column | str) -> Column:
                            (F.floor(key / 100) % 100).cast("int"))
 
 
+def key_month(key: Column | str) -> Column:
+    """The yyyymm integer of a yyyymmdd key (cheap to group on)."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.floor(key / 100).cast("int")
+
+
+def month_label(yyyymm: Column | str) -> Column:
+    """The ``yyyy-MM`` label of a yyyymm integer."""
+    m = F.col(yyyymm) if isinstance(yyyymm, str) else yyyymm
+    return F.format_string("%04d-%02d", F.floor(m / 100).cast("int"), (m % 100).cast("int"))
+
+
 def key_year(key: Column | str) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     return F.floor(key / 10000).cast("int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdeck.plans import audits, dashboard, history, reports
-from orderdeck.plans.star import LoadParts, Star, build_parts, stored_star
+from orderdeck.plans.star import LoadParts, Star, parts_from_prepared, stored_lines, stored_star
 from orderdeck.sources.tables import (read_line_logistics, read_order_lines,
                                       read_stock_levels, read_supply_partners)
 
@@ -22,9 +22,14 @@ def star_of(spark: SparkSession, source_dir: str) -> Star:
     return stored_star(spark, source_dir)
 
 
+def lines_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prepared latest line versions stored with the star of ``source_dir``."""
+    return stored_lines(spark, source_dir)
+
+
 def parts_of(spark: SparkSession, source_dir: str) -> LoadParts:
     """Prepared lines, spelling classes and key lookups of ``source_dir``."""
-    return build_parts(read_order_lines(spark, source_dir))
+    return parts_from_prepared(lines_of(spark, source_dir))
 
 
 # --- the ten reports -------------------------------------------------------
@@ -119,8 +124,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderdeck.plans.lines import prepare_lines
-    return audits.check_not_null(prepare_lines(read_order_lines(spark, source_dir)))
+    return audits.check_not_null(lines_of(spark, source_dir))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,13 +258,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 # --- histories ---------------------------------------------------------------
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderdeck.plans.lines import prepare_lines
-    return history.customer_history(prepare_lines(read_order_lines(spark, source_dir)))
+    return history.customer_history(lines_of(spark, source_dir))
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderdeck.plans.lines import prepare_lines
-    return history.product_price_history(prepare_lines(read_order_lines(spark, source_dir)))
+    return history.product_price_history(lines_of(spark, source_dir))
 
 
 def extract_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:

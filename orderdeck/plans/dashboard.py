@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
-from orderdeck.functions.dates import key_to_date, key_year, key_year_month, month_index
+from orderdeck.functions.dates import (key_month, key_to_date, key_year, key_year_month, month_index,
+                                       month_label)
 from orderdeck.functions.ratios import percent, ratio
 from orderdeck.functions.text import fold_spelling, fold_text
 from orderdeck.operators.sizing import attach_totals, broadcast_if_small
@@ -50,12 +51,12 @@ def executive_kpis(star: Star) -> DataFrame:
 
 def delivery_time_trend(star: Star) -> DataFrame:
     """Per order month: lines, mean actual and scheduled days, late share."""
-    out = (star.fact.groupBy(key_year_month("OrderDateKey").alias("YearMonth"))
+    out = (star.fact.groupBy(key_month("OrderDateKey").alias("_ym"))
                .agg(_lines().alias("OrderLineCount"),
                     F.avg("DaysForShippingReal").alias("AvgActualShippingDays"),
                     F.avg("DaysForShipmentScheduled").alias("AvgScheduledShippingDays"),
                     F.count_if(_late()).alias("_late")))
-    return (out.select("YearMonth", "OrderLineCount", "AvgActualShippingDays",
+    return (out.select(month_label("_ym").alias("YearMonth"), "OrderLineCount", "AvgActualShippingDays",
                        "AvgScheduledShippingDays",
                        percent("_late", "OrderLineCount").alias("LateDeliveryPct"))
                .orderBy("YearMonth"))
@@ -301,10 +302,12 @@ def market_month_sales(star: Star) -> DataFrame:
     """Monthly sales, profit and orders per market."""
     f = star.fact.select("RegionKey", "OrderDateKey", "OrderId", "Sales", "OrderProfitPerOrder")
     return (_with_region(star, f)
-            .groupBy("Market", key_year_month("OrderDateKey").alias("YearMonth"))
+            .groupBy("Market", key_month("OrderDateKey").alias("_ym"))
             .agg(F.sum("Sales").alias("TotalSales"),
                  F.sum("OrderProfitPerOrder").alias("TotalProfit"),
                  F.countDistinct("OrderId").alias("OrderCount"))
+            .select("Market", month_label("_ym").alias("YearMonth"), "TotalSales", "TotalProfit",
+                    "OrderCount")
             .orderBy("Market", "YearMonth"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderdeck.functions.dates import key_year_month
+from orderdeck.functions.dates import key_month, month_label
 from orderdeck.functions.ratios import percent
 from orderdeck.operators.positions import ntile_over
 from orderdeck.operators.sizing import broadcast_if_small
@@ -25,12 +25,14 @@ MONEY_SUM = "decimal(22,2)"
 
 def monthly_totals(fact: DataFrame) -> DataFrame:
     """Per order month: sales, profit and distinct orders."""
-    return (fact.select(key_year_month("OrderDateKey").alias("YearMonth"),
-                        "Sales", "OrderProfitPerOrder", "OrderId")
-                .groupBy("YearMonth")
-                .agg(F.sum("Sales").alias("TotalSales"),
-                     F.sum("OrderProfitPerOrder").alias("TotalProfit"),
-                     F.countDistinct("OrderId").alias("OrderCount")))
+    per_month = (fact.select(key_month("OrderDateKey").alias("_ym"),
+                             "Sales", "OrderProfitPerOrder", "OrderId")
+                     .groupBy("_ym")
+                     .agg(F.sum("Sales").alias("TotalSales"),
+                          F.sum("OrderProfitPerOrder").alias("TotalProfit"),
+                          F.countDistinct("OrderId").alias("OrderCount")))
+    return per_month.select(month_label("_ym").alias("YearMonth"), "TotalSales", "TotalProfit",
+                            "OrderCount")
 
 
 def sales_by_month(star: Star) -> DataFrame:

@@ -123,13 +123,22 @@ def build_parts(order_lines: DataFrame, start: dt.date = S.CALENDAR_START,
 
     With ``workdir`` the prepared lines are written there once and read
     back, so the dimensions, fact and rejects do not each recompute the
-    latest versions. The spelling map and the region lookup are aggregates
-    of the lines (one row per distinct spelling or geography tuple); they
-    are checkpointed to the shared folder and counted before any broadcast.
+    latest versions.
     """
     prepared = prepare_lines(order_lines, start, end).select(*_STAR_INPUT)
     if workdir is not None:
         prepared = persist_table(prepared, f"{workdir}/_prepared")
+    return parts_from_prepared(prepared)
+
+
+def parts_from_prepared(prepared: DataFrame) -> LoadParts:
+    """Spelling classes and key lookups of already prepared lines.
+
+    The spelling map and the region lookup are aggregates of the lines
+    (one row per distinct spelling or geography tuple); they are
+    checkpointed to the shared folder and counted before any broadcast.
+    """
+    shared_root(prepared.sparkSession)
     mapping = spelling_map(prepared, S.CANONICAL_COLUMNS).checkpoint()
     small = mapping.count() <= BROADCAST_ROW_LIMIT
     members, region_lookup = D.region_members(prepared, mapping, broadcast_map=small)
@@ -181,17 +190,19 @@ def write_star(star: Star, location: str) -> None:
 
 
 def load_star(order_lines: DataFrame, location: str, start: dt.date = S.CALENDAR_START,
-              end: dt.date = S.CALENDAR_END) -> LoadParts:
+              end: dt.date = S.CALENDAR_END, keep_lines: bool = False) -> LoadParts:
     """Build the star of ``order_lines`` and write it under ``location``.
 
-    The prepared lines are stored once in a scratch folder beside the
-    output, read by every table of the load, and removed afterwards.
-    Returns the load's parts (lookups stay usable; ``prepared`` does not).
+    The prepared lines are stored once beside the output and read by every
+    table of the load. With ``keep_lines`` they stay there (as
+    ``_work/_prepared``) for audits and histories of the same load;
+    otherwise the scratch folder is removed after the write.
     """
     work = f"{location}/_work"
     parts = build_parts(order_lines, start, end, workdir=work)
     write_star(star_from_parts(parts, start, end), location)
-    remove_own_folder(order_lines.sparkSession, work)
+    if not keep_lines:
+        remove_own_folder(order_lines.sparkSession, work)
     return parts
 
 
@@ -225,7 +236,7 @@ def input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
         for st in fs.listStatus(path):
             listing.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     listing.sort()
-    blob = json.dumps({"files": listing, "options": extra, "version": 1}, default=str)
+    blob = json.dumps({"files": listing, "options": extra, "version": 2}, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
@@ -245,10 +256,21 @@ def stored_star(spark: SparkSession, source_dir: str, start: dt.date = S.CALENDA
     target = f"{shared_root(spark)}/orderdeck/stars/{sig}"
     if not path_exists(spark, target + "/_PUBLISHED"):
         built = fresh_location(spark, "building")
-        load_star(read_order_lines(spark, source_dir), built, start, end)
+        load_star(read_order_lines(spark, source_dir), built, start, end, keep_lines=True)
         spark.createDataFrame([(sig,)], "signature string").write.mode("overwrite").json(
             built + "/_PUBLISHED")
         if not move_into_place(spark, built, target) and not path_exists(spark, target + "/_PUBLISHED"):
             target = built
     return read_star(spark, target)
 
+
+def stored_lines(spark: SparkSession, source_dir: str, start: dt.date = S.CALENDAR_START,
+                 end: dt.date = S.CALENDAR_END) -> DataFrame:
+    """The prepared latest line versions kept with the stored star of ``source_dir``."""
+    from orderdeck.sources.tables import table_path
+
+    stored_star(spark, source_dir, start, end)
+    sig = input_signature(spark, [table_path(source_dir, "order_lines")], {"start": start, "end": end})
+    target = f"{shared_root(spark)}/orderdeck/stars/{sig}"
+    return spark.read.parquet(f"{target}/_work/_prepared")
+
