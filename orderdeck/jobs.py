@@ -358,3 +358,11 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = lines.select("extracted_at").distinct().count()
     per_merge = max(1, -(-extracts // CATCH_UP_MERGES))
     return merge_extracts(lines, _source_location(spark, source_dir, "fact_merge"), per_merge)
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_by_weekday(star_of(spark, source_dir))
+
+
+def sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_by_quarter(star_of(spark, source_dir))

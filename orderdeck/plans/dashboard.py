@@ -413,3 +413,40 @@ def customer_cohort_retention(star: Star) -> DataFrame:
                .select("CohortMonth", "MonthsSince", "ActiveCustomers", "CohortSize",
                        percent("ActiveCustomers", "CohortSize").alias("RetentionPct"))
                .orderBy("CohortMonth", "MonthsSince"))
+
+
+def sales_by_weekday(star: Star) -> DataFrame:
+    """Sales, profit, lines and orders per order weekday, Monday first.
+
+    The fact is reduced to one row per order date key first; only those
+    day totals meet the calendar, whose weekday names and weekend flag
+    label them.
+    """
+    per_day = (star.fact.groupBy("OrderDateKey")
+                   .agg(F.sum("Sales").alias("_sales"), F.sum("OrderProfitPerOrder").alias("_profit"),
+                        _lines().alias("_lines")))
+    calendar = broadcast_if_small(star.dim_date.select(
+        F.col("DateKey").alias("OrderDateKey"), "Weekday_Num", "WeekdayName", "IsWeekend"))
+    days = per_day.join(calendar, "OrderDateKey")
+    orders = (star.fact.select("OrderDateKey", "OrderId").join(calendar, "OrderDateKey")
+                  .groupBy("Weekday_Num").agg(F.countDistinct("OrderId").alias("OrderCount")))
+    out = (days.groupBy("Weekday_Num", "WeekdayName", "IsWeekend")
+               .agg(F.sum("_sales").cast(MONEY_SUM).alias("TotalSales"),
+                    F.sum("_profit").cast(MONEY_SUM).alias("TotalProfit"),
+                    F.sum("_lines").alias("OrderLineCount"))
+               .join(orders, "Weekday_Num"))
+    return out.select("Weekday_Num", "WeekdayName", "IsWeekend", "OrderLineCount", "OrderCount",
+                      "TotalSales", "TotalProfit").orderBy("Weekday_Num")
+
+
+def sales_by_quarter(star: Star) -> DataFrame:
+    """Sales, profit and orders per calendar year and quarter of the order date."""
+    calendar = broadcast_if_small(star.dim_date.select(
+        F.col("DateKey").alias("OrderDateKey"), "Year_Num", "Quarter_Num", "QuarterName"))
+    out = (star.fact.select("OrderDateKey", "OrderId", "Sales", "OrderProfitPerOrder")
+               .join(calendar, "OrderDateKey")
+               .groupBy("Year_Num", "Quarter_Num", "QuarterName")
+               .agg(F.sum("Sales").alias("TotalSales"),
+                    F.sum("OrderProfitPerOrder").alias("TotalProfit"),
+                    F.countDistinct("OrderId").alias("OrderCount")))
+    return out.orderBy("Year_Num", "Quarter_Num")
