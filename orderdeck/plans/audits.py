@@ -204,8 +204,12 @@ def null_profile(order_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in cols],
         *[F.count_if(_blank(c)).alias(f"{c}__empty") for c in cols if c in texts])
-    latest = latest_line_versions(order_lines).agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"{c}__lines") for c in cols])
+    # Only NULL flags travel through the latest-version shuffle, not the
+    # rows themselves.
+    flags = order_lines.select("OrderItemId", F.col("extracted_at").alias("_at"),
+                               *[F.col(c).isNull().cast("int").alias(f"{c}__lines") for c in cols])
+    latest = latest_line_versions(flags.withColumnRenamed("_at", "extracted_at")).agg(
+        *[F.coalesce(F.sum(f"{c}__lines"), F.lit(0)).cast("long").alias(f"{c}__lines") for c in cols])
     both = attach_totals(raw, latest)
     rows = [F.struct(F.lit(c).alias("ColumnName"), F.col("__rows").alias("Rows"),
                      F.col(f"{c}__null").alias("NullRows"),

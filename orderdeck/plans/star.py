@@ -182,7 +182,7 @@ def write_star(star: Star, location: str) -> None:
         path = f"{location}/{name}"
         if name == "FactOrders":
             (df.withColumn("OrderYear", F.floor(F.col("OrderDateKey") / 10000).cast("int"))
-               .repartitionByRange("OrderDateKey")
+               .repartitionByRange("OrderDateKey", "OrderItemId")
                .sortWithinPartitions("OrderDateKey", "OrderItemId")
                .write.mode("overwrite").partitionBy("OrderYear").parquet(path))
         else:
