@@ -15,13 +15,13 @@ _HERE = Path(__file__).parent
 _PREFIX = "star_tables"
 
 
-def reference_names() -> list[str]:
-    """Jobs with a reference statement."""
+def expected_names() -> list[str]:
+    """Jobs whose result has a plain-SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
 
 
-def reference_sql(name: str) -> str:
-    """The full reference statement of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The full plain-SQL statement of job ``name``."""
     body = (_HERE / f"{name}.sql").read_text()
     prefix = (_HERE / f"{_PREFIX}.sql").read_text()
     if not body.lstrip().startswith(","):
