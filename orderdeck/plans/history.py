@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
@@ -69,8 +69,7 @@ def extract_arrival_lag(order_lines: DataFrame) -> DataFrame:
     """Per extract file: rows, new lines, corrections and late arrivals."""
     rows = order_lines.select("extract_file", "extracted_at", "OrderItemId",
                               parse_us_datetime("OrderDate").cast("date").alias("_od"))
-    first_seen = rows.groupBy("OrderItemId").agg(F.min("extracted_at").alias("_first"))
-    tagged = rows.join(first_seen, "OrderItemId", "left")
+    tagged = rows.withColumn("_first", F.min("extracted_at").over(Window.partitionBy("OrderItemId")))
     earlier = F.col("_first") < F.col("extracted_at")
     late = F.datediff(F.col("extracted_at").cast("date"), F.col("_od")) > LATE_ARRIVAL_DAYS
     return (tagged.groupBy("extract_file")
