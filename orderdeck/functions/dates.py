@@ -12,23 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 US_DATETIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_DATETIME_FORMAT = "M/d/yyyy H:mm"
 
 
 def parse_us_datetime(text: Column | str) -> Column:
     """Wall-clock timestamp (without time zone) of US date-time text, or NULL.
 
-    The pattern check runs first; the five numbers then come from one split
-    of the text, and ``try_make_timestamp_ntz`` rejects impossible days and
-    times without raising.
+    The pattern check rejects other shapes (ISO text, padding blanks, short
+    minutes); ``try_to_timestamp`` then rejects impossible days and times
+    without raising, and only text that passes both is parsed to a
+    timestamp without time zone.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.split(text, "[/ :]")
-
-    def num(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    return F.when(text.rlike(US_DATETIME_PATTERN), F.try_make_timestamp_ntz(
-        num(2), num(0), num(1), num(3), num(4), F.lit(0)))
+    valid = text.rlike(US_DATETIME_PATTERN) & F.try_to_timestamp(text, F.lit(US_DATETIME_FORMAT)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(US_DATETIME_FORMAT)))
 
 
 def date_key(day: Column | str) -> Column:
