@@ -27,10 +27,10 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 
-    ``totals`` is a global aggregate, so it has exactly one row; it is
-    broadcast and joined on a constant key.
+    Each column becomes a scalar subquery: Spark computes the aggregate
+    once and uses its value like a literal, so no join is planned
+    (subqueries over the same aggregate are merged by the optimizer).
     """
-    key = "_totals_key"
-    return (df.withColumn(key, F.lit(1))
-              .join(F.broadcast(totals.withColumn(key, F.lit(1))), key)
-              .drop(key))
+    for name in totals.columns:
+        df = df.withColumn(name, totals.select(name).scalar())
+    return df
