@@ -285,6 +285,17 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(read_order_lines(spark, source_dir), _source_location(spark, source_dir, "warehouse"))
 
 
+def create_warehouse(spark: SparkSession, source_dir: str,
+                     database: str = "orderdeck_warehouse") -> DataFrame:
+    """Load ``source_dir`` (unless a load is already published) and register
+    its tables in the session catalog under ``database``."""
+    from orderdeck.plans.load import current_version, load_warehouse as load, register_warehouse
+    location = _source_location(spark, source_dir, "warehouse")
+    if current_version(spark, location) is None:
+        load(read_order_lines(spark, source_dir), location)
+    return register_warehouse(spark, location, database)
+
+
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderdeck.plans.load import publish_reports as publish
     return publish(star_of(spark, source_dir), _source_location(spark, source_dir, "reports"))

@@ -129,33 +129,52 @@ def regional_sales(star: Star) -> DataFrame:
                   .orderBy("GeoLevel", *geo))
 
 
-def _matching_members(dim: DataFrame, key: str, column: str, value: str) -> DataFrame:
-    """Members of ``dim`` whose ``column`` equals ``value``, case and accents ignored.
+def _matching_members(dim: DataFrame, key: str, column: str, value) -> DataFrame:
+    """Keys of ``dim`` whose ``column`` equals ``value``.
 
-    The fold runs over the distinct values of the column only.
+    Text compares ignoring case and accents; the fold runs over the
+    distinct values of the column only.
+    """
+    if isinstance(value, str):
+        wanted = fold_text(value)
+        values = (dim.select(column).distinct()
+                     .where(fold_spelling(column) == F.lit(wanted)))
+        return dim.join(broadcast_if_small(values), column, "left_semi").select(key)
+    return dim.where(F.col(column) == F.lit(value)).select(key)
+
+
+def _dimension_of(star: Star, column: str) -> tuple[DataFrame, str]:
+    for dim, key in [(star.dim_region, "RegionKey"), (star.dim_shipping, "ShippingModeKey"),
+                     (star.dim_product, "ProductCardId"), (star.dim_customer, "CustomerId")]:
+        if column in dim.columns:
+            return dim, key
+    raise ValueError(f"no dimension has a column {column!r}")
+
+
+def slice_star(star: Star, **equals) -> Star:
+    """The star with its fact restricted to lines whose dimension attributes
+    equal the given values, e.g. ``slice_star(star, Market="Europe",
+    CustomerSegment="Corporate")``.
+
+    Each filter selects members of its dimension, and the fact keeps its
+    lines with a semi-join on the dimension key (broadcast when the member
+    set is proven small). Reports run unchanged on the sliced star.
     """
-    wanted = fold_text(value)
-    values = (dim.select(column).distinct()
-                 .where(fold_spelling(column) == F.lit(wanted)))
-    return dim.join(broadcast_if_small(values), column, "left_semi").select(key)
-
-
-def slice_star(star: Star, market: str | None = None, segment: str | None = None) -> Star:
-    """The star with its fact restricted to a market and a customer segment."""
     fact = star.fact
-    if market is not None:
-        regions = _matching_members(star.dim_region, "RegionKey", "Market", market)
-        fact = fact.join(broadcast_if_small(regions), "RegionKey", "left_semi")
-    if segment is not None:
-        customers = _matching_members(star.dim_customer, "CustomerId", "CustomerSegment", segment)
-        fact = fact.join(customers, "CustomerId", "left_semi")
+    for column, value in equals.items():
+        dim, key = _dimension_of(star, column)
+        members = _matching_members(dim, key, column, value)
+        if key in ("RegionKey", "ShippingModeKey"):
+            members = broadcast_if_small(members)
+        fact = fact.join(members, key, "left_semi")
     return star.replace(fact=fact)
 
 
 def sliced_sales_by_month(star: Star, market: str = "Europe",
                           segment: str = "Corporate") -> DataFrame:
     """Monthly sales of one customer segment's orders in one market."""
-    return monthly_totals(slice_star(star, market, segment).fact).orderBy("YearMonth")
+    sliced = slice_star(star, Market=market, CustomerSegment=segment)
+    return monthly_totals(sliced.fact).orderBy("YearMonth")
 
 
 def latest_logistics(logistics: DataFrame) -> DataFrame:

@@ -140,3 +140,21 @@ def test_forecast_matches_numpy_trend(spark, odd):
         slope, icept = (np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys[0]))
         h = idx(r["ForecastMonth"]) - last
         assert abs(r["ForecastUnits"] - max(0.0, icept + slope * (len(xs) - 1 + h))) < 1e-6
+
+
+def test_create_warehouse_registers_tables(spark, odd):
+    out = {r["TableName"] for r in jobs.create_warehouse(spark, odd, "wh_test").collect()}
+    assert out == {"DimDate", "DimCustomer", "DimProduct", "DimRegion", "DimShipping",
+                   "FactOrders", "Rejects"}
+    fact = spark.sql("SELECT count(*) FROM wh_test.FactOrders").first()[0]
+    assert fact == jobs.fact_orders(spark, odd).count()
+
+
+def test_slice_star_by_any_attribute(spark, odd):
+    from orderdeck.plans.dashboard import slice_star
+    star = jobs.star_of(spark, odd)
+    sliced = slice_star(star, ShippingMode="same day", DepartmentName="FOOTWEAR")
+    modes = star.dim_shipping.where(F.lower("ShippingMode") == "same day").select("ShippingModeKey")
+    products = star.dim_product.where(F.lower("DepartmentName") == "footwear").select("ProductCardId")
+    want = star.fact.join(modes, "ShippingModeKey", "left_semi").join(products, "ProductCardId", "left_semi")
+    assert sliced.fact.count() == want.count() > 0
