@@ -2,35 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.operators.sizing import attach_totals
+from orderdeck.operators.positions import global_positions
 
 
 def number_members(members: DataFrame, order: list, name: str) -> DataFrame:
-    """Number distinct dimension members 1..n in ``order``.
+    """Number distinct dimension members 1..n in ``order`` (a total order).
 
-    Intended for dimensions whose member count does not grow with the data
-    (regions, shipping modes): the numbering runs over the members only,
-    never over fact rows.
+    The numbering runs over the members only, never over fact rows, and is
+    distributed (range partitions plus per-partition offsets), so a
+    dimension of any size is numbered without a single-partition window.
     """
-    w = Window.orderBy(*order)
-    return members.withColumn(name, F.row_number().over(w).cast("int"))
+    return global_positions(members, list(order), name).withColumn(name, F.col(name).cast("int"))
 
-
-def extend_members(existing: DataFrame, candidates: DataFrame, natural: list[str],
-                   order: list, name: str) -> DataFrame:
-    """Give new members keys after the largest existing key.
-
-    Members already in ``existing`` (matched null-safely on ``natural``)
-    keep their key; the rest are numbered from ``max(key) + 1`` in
-    ``order``. Returns the new members only.
-    """
-    cond = [candidates[c].eqNullSafe(existing[c]) for c in natural]
-    new = candidates.join(existing.select(*natural), cond, "left_anti")
-    top = existing.agg(F.coalesce(F.max(name), F.lit(0)).alias("_top"))
-    w = Window.orderBy(*order)
-    return (attach_totals(new, top)
-               .withColumn(name, (F.col("_top") + F.row_number().over(w)).cast("int"))
-               .drop("_top"))

@@ -17,11 +17,12 @@ gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
 from orderdeck.functions.text import fold_spelling
+from orderdeck.operators.positions import global_positions
 from orderdeck.operators.sizing import attach_totals, broadcast_if_small
 from orderdeck.operators.versions import latest_line_versions
 from orderdeck.plans.lines import reject_reason, with_date_keys
@@ -174,9 +175,10 @@ def _folded_tuples(lines: DataFrame, spellings: DataFrame) -> DataFrame:
 def _number_after(new: DataFrame, existing: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Number ``new`` members after the largest ``key`` in ``existing``."""
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
-    return (attach_totals(new, top)
-            .withColumn(key, (F.col("_top") + F.row_number().over(Window.orderBy(*order))).cast("int"))
-            .drop("_top"))
+    numbered = global_positions(new, [F.col(c).asc_nulls_first() for c in order], "_n")
+    return (attach_totals(numbered, top)
+            .withColumn(key, (F.col("_top") + F.col("_n")).cast("int"))
+            .drop("_top", "_n"))
 
 
 def merge_extracts(order_lines: DataFrame, location: str, extracts_per_merge: int = 1) -> DataFrame:
