@@ -258,7 +258,10 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 # --- histories ---------------------------------------------------------------
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.customer_history(lines_of(spark, source_dir))
+    """Customer attribute periods, written as a table and read back."""
+    from orderdeck.sources.storage import persist_table
+    path = _source_location(spark, source_dir, "customer_history")
+    return persist_table(history.customer_history(lines_of(spark, source_dir)), path)
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,9 +311,13 @@ def fact_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderdeck.sources.csv_lines import parse_csv_lines
-    from orderdeck.sources.tables import read_order_csv
-    return parse_csv_lines(read_order_csv(spark, source_dir))
+    from orderdeck.sources.csv_lines import ingest_csv_lines
+    from orderdeck.sources.tables import read_order_csv, table_path
+    from orderdeck.plans.star import input_signature
+    from orderdeck.session import shared_root
+    sig = input_signature(spark, [table_path(source_dir, "order_csv")], {})
+    base = f"{shared_root(spark)}/orderdeck/csv_ingest/{sig}"
+    return ingest_csv_lines(read_order_csv(spark, source_dir), f"{base}/staging", f"{base}/quarantine")
 
 
 # --- approximate measures and baskets -------------------------------------------
