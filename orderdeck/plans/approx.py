@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.functions.dates import key_year_month
+from orderdeck.functions.dates import key_month, month_label
 from orderdeck.operators.sizing import attach_totals, broadcast_if_small
 from orderdeck.plans.star import Star
 
@@ -24,9 +24,10 @@ HEAVY_SHARE = 0.01
 
 def approx_distinct_customers(star: Star) -> DataFrame:
     """Per order month, the approximate number of distinct customers."""
-    return (star.fact.groupBy(key_year_month("OrderDateKey").alias("YearMonth"))
+    return (star.fact.groupBy(key_month("OrderDateKey").alias("_ym"))
                 .agg(F.approx_count_distinct("CustomerId", DISTINCT_RSD).cast("double")
                      .alias("ApproxCustomers"))
+                .select(month_label("_ym").alias("YearMonth"), "ApproxCustomers")
                 .orderBy("YearMonth"))
 
 

@@ -157,7 +157,8 @@ class FactStore:
                     .select("OrderItemId", "extracted_at", "extract_file", "Reason"))
 
     def compact(self) -> DataFrame:
-        """Write the current fact as a stored table and return it."""
+        """Write the current fact and rejects as stored tables; return the fact."""
+        self.rejects().write.mode("overwrite").parquet(self._path("rejects"))
         path = self._path("fact")
         self.fact().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
