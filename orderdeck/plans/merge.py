@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderdeck import schema as S
 from orderdeck.functions.text import fold_spelling
 from orderdeck.operators.positions import global_positions
-from orderdeck.operators.sizing import attach_totals, broadcast_if_small
+from orderdeck.operators.sizing import BROADCAST_ROW_LIMIT, attach_totals, broadcast_if_small
 from orderdeck.operators.versions import latest_line_versions
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.star import fact_from_lines
@@ -74,18 +74,22 @@ class FactStore:
         numbers = self.committed_numbers() + ([extra] if extra is not None else [])
         return self.spark.createDataFrame([(n,) for n in numbers], "batch long")
 
-    def _append(self, df: DataFrame, name: str, batch: int) -> None:
+    def _append(self, df: DataFrame, name: str, batch: int, skip_empty: bool = False) -> None:
+        if skip_empty and df.isEmpty():
+            return
         (df.withColumn("batch", F.lit(batch).cast("long"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch").parquet(self._path(name)))
 
-    def _log(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """Rows of log ``name`` from committed batches (and below ``before``)."""
+    def _log(self, name: str, schema: str, before: int | None = None,
+             extra: int | None = None) -> DataFrame:
+        """Rows of log ``name`` from committed batches (plus batch ``extra``,
+        and only those below ``before``)."""
         path = self._path(name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema + ", batch long")
         df = self.spark.read.parquet(path)
-        df = df.join(F.broadcast(self._committed_batches()), "batch", "left_semi")
+        df = df.join(F.broadcast(self._committed_batches(extra)), "batch", "left_semi")
         if before is not None:
             df = df.where(F.col("batch") < before)
         return df
@@ -107,17 +111,17 @@ class FactStore:
         new_spellings = (seen.join(known.select("ColumnName", "Spelling"), ["ColumnName", "Spelling"],
                                    "left_anti")
                              .withColumn("Fold", fold_spelling("Spelling")))
-        self._append(new_spellings, "spellings", batch)
-        spellings = (self.spark.read.parquet(self._path("spellings"))
-                         .where(F.col("batch") <= batch)
-                         .join(F.broadcast(self._committed_batches(extra=batch)), "batch", "left_semi"))
+        self._append(new_spellings, "spellings", batch, skip_empty=True)
+        spellings = self._log("spellings", "ColumnName string, Spelling string, Fold string",
+                              extra=batch)
 
         regions = self._log("regions", ", ".join(f"{f} string" for f in _FOLD) + ", RegionKey int",
                             before=batch)
         cand = (_folded_tuples(added.where(F.col("Reason").isNull()), spellings)
                 .select(*_FOLD).distinct()
                 .join(regions.select(*_FOLD), _FOLD, "left_anti"))
-        self._append(_number_after(cand, regions, "RegionKey", _FOLD), "regions", batch)
+        if not cand.isEmpty():
+            self._append(_number_after(cand, regions, "RegionKey", _FOLD), "regions", batch)
 
         modes = self._log("modes", "Fold string, ShippingModeKey int", before=batch)
         mode_cand = (added.where(F.col("Reason").isNull()).select("ShippingMode").distinct()
@@ -126,7 +130,8 @@ class FactStore:
                                 "ShippingMode")
                           .select("Fold").distinct()
                           .join(modes.select("Fold"), "Fold", "left_anti"))
-        self._append(_number_after(mode_cand, modes, "ShippingModeKey", ["Fold"]), "modes", batch)
+        if not mode_cand.isEmpty():
+            self._append(_number_after(mode_cand, modes, "ShippingModeKey", ["Fold"]), "modes", batch)
 
         self.record(batch, label)
 
@@ -165,11 +170,17 @@ class FactStore:
 
 
 def _folded_tuples(lines: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Distinct geography tuples of ``lines`` with the fold of each part.
+
+    The spelling map is counted once; under the broadcast bound all five
+    lookups are broadcast.
+    """
+    small = spellings.count() <= BROADCAST_ROW_LIMIT
     tuples = lines.select(*S.GEO_COLUMNS).distinct()
     for c in S.GEO_COLUMNS:
         lk = (spellings.where(F.col("ColumnName") == c)
                        .select(F.col("Spelling").alias(c), F.col("Fold").alias(f"{c}__fold")))
-        tuples = tuples.join(broadcast_if_small(lk), c, "left")
+        tuples = tuples.join(F.broadcast(lk) if small else lk, c, "left")
     return tuples
 
 
