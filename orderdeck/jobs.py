@@ -384,3 +384,11 @@ def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.sales_by_quarter(star_of(spark, source_dir))
+
+
+def sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_by_segment(star_of(spark, source_dir))
+
+
+def ship_days_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.ship_days_check(star_of(spark, source_dir))

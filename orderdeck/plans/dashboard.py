@@ -469,3 +469,38 @@ def sales_by_quarter(star: Star) -> DataFrame:
                     F.sum("OrderProfitPerOrder").alias("TotalProfit"),
                     F.countDistinct("OrderId").alias("OrderCount")))
     return out.orderBy("Year_Num", "Quarter_Num")
+
+
+def sales_by_segment(star: Star) -> DataFrame:
+    """Customers, orders, lines, sales, profit and margin per customer segment.
+
+    Lines are first reduced to one row per (customer, order), so the join
+    with the customer dimension carries orders rather than lines.
+    """
+    per_order = (star.fact.groupBy("CustomerId", "OrderId")
+                     .agg(_lines().alias("_lines"), F.sum("Sales").alias("_sales"),
+                          F.sum("OrderProfitPerOrder").alias("_profit")))
+    labelled = per_order.join(star.dim_customer.select("CustomerId", "CustomerSegment"), "CustomerId")
+    out = (labelled.groupBy("CustomerSegment")
+                   .agg(F.countDistinct("CustomerId").alias("Customers"),
+                        F.countDistinct("OrderId").alias("OrderCount"),
+                        F.sum("_lines").alias("OrderLineCount"),
+                        F.sum("_sales").cast(MONEY_SUM).alias("TotalSales"),
+                        F.sum("_profit").cast(MONEY_SUM).alias("TotalProfit")))
+    return (out.withColumn("ProfitMarginPct", percent("TotalProfit", "TotalSales"))
+               .orderBy(F.desc_nulls_last("TotalSales"), "CustomerSegment"))
+
+
+def ship_days_check(star: Star) -> DataFrame:
+    """Per shipping mode: whether the reported shipping days agree with the
+    calendar days between order date and ship date."""
+    days = F.datediff(key_to_date("ShipDateKey"), key_to_date("OrderDateKey"))
+    per = (star.fact.select("ShippingModeKey", (days - F.col("DaysForShippingReal")).alias("_gap"))
+               .groupBy("ShippingModeKey")
+               .agg(_lines().alias("OrderLineCount"),
+                    F.count_if(F.col("_gap") == 0).alias("MatchingLines"),
+                    F.count_if(F.col("_gap") != 0).alias("MismatchedLines"),
+                    F.avg("_gap").alias("AvgGapDays")))
+    return (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+               .select("ShippingMode", "OrderLineCount", "MatchingLines", "MismatchedLines", "AvgGapDays")
+               .orderBy("ShippingMode"))

@@ -16,7 +16,7 @@ REPORTS = [
     "customer_value_summary", "payment_type_mix", "market_month_sales", "late_rate_by_market_mode",
     "category_share_by_market", "discount_rate_profit", "late_delivery_by_category",
     "shipping_delay_distribution", "sales_growth_calendar", "customer_cohort_retention",
-    "sales_by_weekday", "sales_by_quarter", "check_unique", "duplicate_lines", "conflicting_versions",
+    "sales_by_weekday", "sales_by_quarter", "sales_by_segment", "ship_days_check", "check_unique", "duplicate_lines", "conflicting_versions",
     "null_profile", "date_keys", "extract_arrival_lag", "product_pairs", "approx_top_products",
 ]
 
