@@ -193,27 +193,33 @@ def canonical_spelling(parts: LoadParts) -> DataFrame:
 
 
 def _blank(c: str) -> Column:
-    return F.length(F.regexp_replace(F.col(c), r"^[ \t\r]+|[ \t\r]+$", "")) == 0
+    return F.length(F.btrim(F.col(c), F.lit(" \t\r"))) == 0
 
 
 def null_profile(order_lines: DataFrame) -> DataFrame:
-    """NULLs of every staging column over raw rows and over latest versions."""
+    """NULLs of every staging column over raw rows and over latest versions.
+
+    Two single-row aggregations (one over all rows, one over the latest
+    version of each line, which shuffles only NULL flags) are unpivoted to
+    one row per column and joined on the column name.
+    """
     cols = order_lines.columns
     texts = set(text_columns(order_lines, exclude=()))
     raw = order_lines.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in cols],
         *[F.count_if(_blank(c)).alias(f"{c}__empty") for c in cols if c in texts])
-    # Only NULL flags travel through the latest-version shuffle, not the
-    # rows themselves.
+    raw_rows = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("ColumnName"), F.col("__rows").alias("Rows"),
+                 F.col(f"{c}__null").alias("NullRows"),
+                 (F.col(f"{c}__empty") if c in texts else F.lit(0)).cast("long").alias("EmptyText"))
+        for c in cols])).alias("r")).select("r.*")
     flags = order_lines.select("OrderItemId", F.col("extracted_at").alias("_at"),
                                *[F.col(c).isNull().cast("int").alias(f"{c}__lines") for c in cols])
     latest = latest_line_versions(flags.withColumnRenamed("_at", "extracted_at")).agg(
-        *[F.coalesce(F.sum(f"{c}__lines"), F.lit(0)).cast("long").alias(f"{c}__lines") for c in cols])
-    both = attach_totals(raw, latest)
-    rows = [F.struct(F.lit(c).alias("ColumnName"), F.col("__rows").alias("Rows"),
-                     F.col(f"{c}__null").alias("NullRows"),
-                     F.col(f"{c}__lines").alias("NullLines"),
-                     (F.col(f"{c}__empty") if c in texts else F.lit(0)).cast("long").alias("EmptyText"))
-            for c in cols]
-    return both.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        *[F.coalesce(F.sum(f"{c}__lines"), F.lit(0)).cast("long").alias(c) for c in cols])
+    latest_rows = latest.unpivot([], cols, "ColumnName", "NullLines")
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    return (raw_rows.join(F.broadcast(latest_rows), "ColumnName")
+                    .select("ColumnName", "Rows", "NullRows", "NullLines", "EmptyText")
+                    .orderBy(order[F.col("ColumnName")]))
