@@ -44,6 +44,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "Position",
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per range partition.
     return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
                   .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
                   .drop("_mid", "_part", "_local", "_offset"))

@@ -220,6 +220,7 @@ def null_profile(order_lines: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(f"{c}__lines"), F.lit(0)).cast("long").alias(c) for c in cols])
     latest_rows = latest.unpivot([], cols, "ColumnName", "NullLines")
     order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    # One row per staging column on each side.
     return (raw_rows.join(F.broadcast(latest_rows), "ColumnName")
                     .select("ColumnName", "Rows", "NullRows", "NullLines", "EmptyText")
                     .orderBy(order[F.col("ColumnName")]))

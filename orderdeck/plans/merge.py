@@ -89,6 +89,7 @@ class FactStore:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema + ", batch long")
         df = self.spark.read.parquet(path)
+        # One row per applied batch.
         df = df.join(F.broadcast(self._committed_batches(extra)), "batch", "left_semi")
         if before is not None:
             df = df.where(F.col("batch") < before)
