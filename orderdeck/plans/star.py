@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from pathlib import Path
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -225,8 +226,20 @@ def read_star(spark: SparkSession, location: str) -> Star:
 # Reusing one stored load per input
 
 
+def _code_digest() -> str:
+    """A digest of this package's source, so a stored load is never reused
+    by code that would build it differently."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:16]
+
+
 def input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
-    """A digest of the input files (name, size, modification time) and options."""
+    """A digest of the input files (name, size, modification time), the
+    options and the package source."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     listing = []
@@ -236,7 +249,7 @@ def input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
         for st in fs.listStatus(path):
             listing.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     listing.sort()
-    blob = json.dumps({"files": listing, "options": extra, "version": 2}, default=str)
+    blob = json.dumps({"files": listing, "options": extra, "code": _code_digest()}, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
