@@ -1,0 +1,2 @@
+"""The warehouse jobs: star building, audits, reports, dashboard measures,
+histories, approximations, baskets, models, loads and incremental merges."""
