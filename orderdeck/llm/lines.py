@@ -35,8 +35,11 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.array_distinct(F.array_compact(F.transform(split, lambda line: _key(line, min_chars))))
     lines = persist_table(docs.select("_doc", F.explode(keys).alias("key")).select("_doc", "key.*"), fresh_location(spark, "lines"))
-    common = (lines.groupBy("h1", "h2").agg(F.count_distinct("_doc").alias("docs"), F.max("_doc").alias("keeper"))
-                   .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"))
+    # Stored, so that the join below reads two plain tables: small ones are
+    # broadcast, and a line that most documents have can be split over tasks.
+    common = persist_table(
+        lines.groupBy("h1", "h2").agg(F.count_distinct("_doc").alias("docs"), F.max("_doc").alias("keeper"))
+             .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), fresh_location(spark, "common-lines"))
     drops = (lines.join(common, ["h1", "h2"]).where("_doc != keeper")
                   .groupBy("_doc").agg(F.collect_set(F.struct("h1", "h2")).alias("_drops")))
     kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_drops", _key(line, min_chars)), F.lit(False)))
