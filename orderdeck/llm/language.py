@@ -23,6 +23,7 @@ BUCKET_BITS = 14
 SUBWORDS = (2, 3, 4)
 DIMENSIONS = 16
 UNKNOWN = "und"
+SHARE = np.dtype([("bucket", "<u2"), ("share", "<f4")])
 
 
 def _subwords(texts: pa.Array):
@@ -41,17 +42,19 @@ def _subwords(texts: pa.Array):
         yield bucket, at[:-1][filled], filled
 
 
-def _shares(texts: pa.Array) -> list[dict]:
-    """Of each text, its buckets and the share of its subwords in each."""
-    out = [{"buckets": [], "shares": []} for _ in range(len(texts))]
-    if len(texts) and len(text_bytes(texts)[0]):
+def _shares(texts: pa.Array) -> list[bytes]:
+    """Of each text, the share of its subwords in each bucket, as packed records of ``SHARE``."""
+    out = [b""] * len(texts)
+    if len(text_bytes(texts)[0]):
         found = list(_subwords(texts))
         starts, filled = found[0][1:]
         ends = np.append(starts[1:], len(found[0][0]))
         for row, first, last in zip(filled, starts, ends):
             count = sum(np.bincount(bucket[first:last], minlength=(1 << BUCKET_BITS) + 1)[:-1] for bucket, _, _ in found)
             buckets = np.flatnonzero(count)
-            out[row] = {"buckets": buckets.tolist(), "shares": (count[buckets] / max(1, count.sum())).tolist()}
+            packed = np.empty(len(buckets), SHARE)
+            packed["bucket"], packed["share"] = buckets, count[buckets] / max(1, count.sum())
+            out[row] = packed.tobytes()
     return out
 
 
@@ -100,7 +103,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _dense(rows: list) -> np.ndarray:
     x = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
     for i, row in enumerate(rows):
-        x[i, row.buckets] = row.shares
+        packed = np.frombuffer(row.shares, SHARE)
+        x[i, packed["bucket"]] = packed["share"]
     return x
 
 
@@ -148,13 +152,13 @@ def fit_language_model(docs: DataFrame, max_rows: int = 4000, reject_below: floa
     each = max_rows / len(sizes)
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))])
 
-    @F.arrow_udf("buckets array<int>, shares array<float>")
+    @F.arrow_udf("binary")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([row for part in slices(texts) for row in _shares(part)], pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]))
+        return pa.array([row for part in slices(texts) for row in _shares(part)], pa.binary())
 
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).where(F.col("text").rlike(r"\p{L}"))
-    rows = picked.select("lang", count("text").alias("x")).select("lang", "x.*").collect()
-    rows.sort(key=lambda r: (r.lang, r.buckets, r.shares))
+    rows = picked.select("lang", count("text").alias("shares")).collect()
+    rows.sort(key=lambda r: (r.lang, r.shares))
     return train(rows, sorted({r.lang for r in rows}), reject_below=reject_below)
 
 

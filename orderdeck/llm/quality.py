@@ -137,15 +137,15 @@ def fit_quality_model(docs: DataFrame, max_rows: int = 6000) -> QualityModel:
         raise ValueError("both labels are needed to learn quality")
     share = F.when(F.col("quality") == 1, min(1.0, max_rows / 2 / sizes[1])).otherwise(min(1.0, max_rows / 2 / sizes[0]))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def ngrams(texts: pa.Array) -> pa.Array:
         found = []
         for part in slices(texts, 500_000):
             row, bucket = _ngrams(part)
-            found += np.split(bucket.astype(np.int32), np.searchsorted(row, np.arange(1, len(part))))
-        return pa.array(found, pa.list_(pa.int32()))
+            found += [own.tobytes() for own in np.split(bucket.astype("<u2"), np.searchsorted(row, np.arange(1, len(part))))]
+        return pa.array(found, pa.binary())
 
     rows = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
                   .select("quality", ngrams("text").alias("ngrams")).collect())
     rows.sort(key=lambda r: (r.quality, r.ngrams))
-    return train([np.array(r.ngrams, np.int64) for r in rows], np.array([r.quality == 1 for r in rows]))
+    return train([np.frombuffer(r.ngrams, "<u2").astype(np.int64) for r in rows], np.array([r.quality == 1 for r in rows]))
