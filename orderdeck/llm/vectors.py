@@ -28,8 +28,8 @@ from orderdeck.operators.components import connected_components
 from orderdeck.session import fresh_location
 from orderdeck.sources.storage import persist_table
 
-BLOCK_DIMENSIONS = 8
-TASK_ROWS = 8_000
+BLOCK_DIMENSIONS = 16
+TASK_ROWS = 40_000
 STEPS = 2 ** 14  # whole-number steps of one unit of length
 
 
@@ -66,13 +66,19 @@ def _close_pairs(unit: np.ndarray, steps: np.ndarray, left: np.ndarray, right: n
     limits = [_reach(part, unit.shape[1], min_cosine) ** 2 for part in parts]
     inner = steps[:, parts[block]]
     square = (inner ** 2).sum(1)
-    for first in range(0, len(left), 512):
-        rows = left[first:first + 512]
-        away = square[rows, None] + square[None, right] - 2 * (inner[rows] @ inner[right].T)
-        i, j = np.nonzero(away <= limits[block])
-        i, j = rows[i], right[j]
+    one = np.ones(len(inner))
+    # One product gives all distances; single precision needs some room, so
+    # what it lets through is measured again in whole numbers.
+    rows = np.column_stack([-2 * inner, square, one]).astype(np.float32)[left]
+    columns = np.column_stack([inner, one, square]).astype(np.float32)[right].T.copy()
+    room = limits[block] * 1.001 + 1000
+    for first in range(0, len(left), 256):
+        i, j = np.divmod(np.flatnonzero(rows[first:first + 256] @ columns <= room), max(1, len(right)))
+        i, j = left[first + i], right[j]
         for cut in range(0, len(i), 100_000):
             a, b = i[cut:cut + 100_000], j[cut:cut + 100_000]
+            within = ((inner[a] - inner[b]) ** 2).sum(1) <= limits[block]
+            a, b = a[within], b[within]
             keep = np.einsum("ij,ij->i", unit[a], unit[b]) >= min_cosine
             a, b = a[keep], b[keep]
             for earlier in range(block):
