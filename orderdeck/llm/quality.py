@@ -125,17 +125,18 @@ def train(rows: list[np.ndarray], good: np.ndarray, rounds: int = 20) -> Quality
     return QualityModel(ratio * weights[:-1], float(weights[-1]), *_logistic(margin, good[tune]))
 
 
-def fit_quality_model(docs: DataFrame, max_rows: int = 6000) -> QualityModel:
-    """Train on the rows of ``docs`` (``doc_id``, ``text``, ``quality``) labelled 0 or 1.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> QualityModel:
+    """Train on the rows of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
-    At most about ``max_rows`` rows are used, half of each label where there
+    At most about ``max_rows`` labels are used, half of each kind where there
     are enough, picked by a hash of the id. Null texts count as empty.
     """
-    usable = docs.where("quality in (0, 1)").select("doc_id", "text", "quality")
+    usable = labels.where("quality in (0, 1)").select("doc_id", "quality")
     sizes = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         raise ValueError("both labels are needed to learn quality")
     share = F.when(F.col("quality") == 1, min(1.0, max_rows / 2 / sizes[1])).otherwise(min(1.0, max_rows / 2 / sizes[0]))
+    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
 
     @F.arrow_udf("binary")
     def ngrams(texts: pa.Array) -> pa.Array:
@@ -145,7 +146,7 @@ def fit_quality_model(docs: DataFrame, max_rows: int = 6000) -> QualityModel:
             found += [own.tobytes() for own in np.split(bucket.astype("<u2"), np.searchsorted(row, np.arange(1, len(part))))]
         return pa.array(found, pa.binary())
 
-    rows = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-                  .select("quality", ngrams("text").alias("ngrams")).collect())
+    # Broadcast: about max_rows ids.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("quality", ngrams("text").alias("ngrams")).collect()
     rows.sort(key=lambda r: (r.quality, r.ngrams))
     return train([np.frombuffer(r.ngrams, "<u2").astype(np.int64) for r in rows], np.array([r.quality == 1 for r in rows]))

@@ -47,8 +47,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is of good quality; learned from ``labels``."""
     docs = read(spark, source_dir, "documents")
-    labels = read(spark, source_dir, "labels").select("doc_id", "quality")
-    model = fit_quality_model(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(docs, read(spark, source_dir, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
