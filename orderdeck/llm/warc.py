@@ -190,8 +190,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     for start, packed, _ in read_seek_table(file):
                         yield pa.RecordBatch.from_pylist([_read_record(fields, block) for _, fields, block in split_records(_read_frame(file, start, packed))], schema)
 
-    bundles = index.select("bundle").distinct()
-    return bundles.repartition(max(1, bundles.count()), "bundle").mapInArrow(read, RECORD)
+    # The first record of a bundle stands for it: a task per bundle.
+    bundles = index.where("frame = 0 and record_start = 0").select("bundle")
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, RECORD)
 
 
 def read_records(index: DataFrame) -> DataFrame:
