@@ -89,7 +89,7 @@ class LanguageModel:
             return pa.StructArray.from_arrays([labels.take(pa.array(found.argmax(1))), pa.array(found.max(1))], ["lang", "score"])
 
         found = identify(text)
-        known = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+        known = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & (found["lang"] != UNKNOWN)
         return F.struct(F.when(known, found["lang"]).otherwise(UNKNOWN).alias("lang"),
                         F.when(known, found["score"]).otherwise(0.0).alias("score"),
                         (~known | (found["score"] < self.reject_below)).alias("rejected"))
@@ -143,12 +143,14 @@ def fit_language_model(docs: DataFrame, max_rows: int = 4000, reject_below: floa
     At most about ``max_rows`` rows are used, evenly by language: of a more
     frequent language a share, picked by a hash of the id. Subwords are
     counted where the rows are; the training gets only the counts. A text is
-    rejected if its probability is under ``reject_below``.
+    rejected if its probability is under ``reject_below``. Without any such
+    row the model calls every text ``und`` and rejects it.
     """
+    nothing = LanguageModel([UNKNOWN], np.zeros(((1 << BUCKET_BITS) + 1, 1), np.float32), np.zeros(1, np.float32), 1.0, reject_below)
     usable = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows).collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return nothing
     each = max_rows / len(sizes)
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))])
 
@@ -158,6 +160,8 @@ def fit_language_model(docs: DataFrame, max_rows: int = 4000, reject_below: floa
 
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).where(F.col("text").rlike(r"\p{L}"))
     rows = picked.select("lang", count("text").alias("shares")).collect()
+    if not rows:
+        return nothing
     rows.sort(key=lambda r: (r.lang, r.shares))
     return train(rows, sorted({r.lang for r in rows}), reject_below=reject_below)
 

@@ -11,7 +11,7 @@ from orderdeck.session import fresh_location
 from orderdeck.sources.storage import persist_table
 
 WHITE = " \t\n\x0b\f\r"
-NO_ID = F.lit(-2 ** 63)
+NO_ID = -2 ** 63
 
 
 def _key(line: Column, min_chars: int) -> Column:
@@ -31,7 +31,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     an id are one document; rows without an id are one with the smallest id.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_lines", "n_dropped").withColumn("_doc", F.coalesce("doc_id", NO_ID))
+    docs = docs.drop("n_lines", "n_dropped").withColumn("_doc", F.coalesce("doc_id", F.lit(NO_ID)))
     split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.array_distinct(F.array_compact(F.transform(split, lambda line: _key(line, min_chars))))
     lines = persist_table(docs.select("_doc", F.explode(keys).alias("key")).select("_doc", "key.*"), fresh_location(spark, "lines"))

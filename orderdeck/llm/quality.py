@@ -129,12 +129,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000)
     """Train on the rows of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
     At most about ``max_rows`` labels are used, half of each kind where there
-    are enough, picked by a hash of the id. Null texts count as empty.
+    are enough, picked by a hash of the id. Null texts count as empty. If
+    only one kind of label is there, nothing can be learned and every text
+    scores 0.5.
     """
     usable = labels.where("quality in (0, 1)").select("doc_id", "quality")
     sizes = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("both labels are needed to learn quality")
+        return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0, 0.0, 0.0)
     share = F.when(F.col("quality") == 1, min(1.0, max_rows / 2 / sizes[1])).otherwise(min(1.0, max_rows / 2 / sizes[0]))
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
 
@@ -149,4 +151,6 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000)
     # Broadcast: about max_rows ids.
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("quality", ngrams("text").alias("ngrams")).collect()
     rows.sort(key=lambda r: (r.quality, r.ngrams))
+    if len({r.quality for r in rows}) < 2:
+        return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0, 0.0, 0.0)
     return train([np.frombuffer(r.ngrams, "<u2").astype(np.int64) for r in rows], np.array([r.quality == 1 for r in rows]))
