@@ -320,6 +320,18 @@ def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_csv_lines(read_order_csv(spark, source_dir), f"{base}/staging", f"{base}/quarantine")
 
 
+def csv_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse from the uploaded CSV lines alone; the loaded fact with its members' names."""
+    from orderdeck.plans.load import current_version, load_warehouse as load
+    from orderdeck.plans.star import read_star
+    from orderdeck.session import fresh_location
+    from orderdeck.sources.csv_lines import newest_staged_lines
+    location = fresh_location(spark, "csv_warehouse")
+    load(newest_staged_lines(csv_ingest(spark, source_dir)), location)
+    star = read_star(spark, f"{location}/{current_version(spark, location)}")
+    return dashboard.named_fact(star)
+
+
 # --- approximate measures and baskets -------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,16 +378,13 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- incremental loading ---------------------------------------------------------
 
-# A run catching up on a backlog applies it in at most this many upserts.
-CATCH_UP_MERGES = 6
-
-
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after all extracts of ``source_dir``; only those that are new since the last run are applied."""
+    from hashlib import sha256
     from orderdeck.plans.merge import merge_extracts
-    lines = read_order_lines(spark, source_dir)
-    extracts = lines.select("extracted_at").distinct().count()
-    per_merge = max(1, -(-extracts // CATCH_UP_MERGES))
-    return merge_extracts(lines, _source_location(spark, source_dir, "fact_merge"), per_merge)
+    from orderdeck.session import shared_root
+    store = f"{shared_root(spark)}/orderdeck/fact_merge/{sha256(source_dir.rstrip('/').encode()).hexdigest()[:24]}"
+    return merge_extracts(read_order_lines(spark, source_dir), store)
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,14 +76,21 @@ def check_foreign_keys(parts: LoadParts, star: Star) -> DataFrame:
                        .agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("Violations"))
                        .select(F.lit(label).alias("Relationship"), "Violations"))
 
+    def without_member(text: list[str], lookup: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
+        """Lines whose text has no surrogate key, or one that the dimension lacks."""
+        per_text = cand.groupBy(*text).agg(F.count(F.lit(1)).alias("_lines"))
+        return (per_text.join(lookup.select(*text, key), text, "left").join(dim.select(key), key, "left_anti")
+                        .agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("Violations"))
+                        .select(F.lit(label).alias("Relationship"), "Violations"))
+
     dates = broadcast_if_small(star.dim_date.select("DateKey"))
     parts_out = [
         missing(["OrderDateKey"], dates, ["DateKey"], "order_date"),
         missing(["ShipDateKey"], dates, ["DateKey"], "ship_date"),
         missing(["CustomerId"], star.dim_customer, ["CustomerId"], "customer"),
         missing(["ProductCardId"], star.dim_product, ["ProductCardId"], "product"),
-        missing(S.GEO_COLUMNS, parts.region_lookup, S.GEO_COLUMNS, "region"),
-        missing(["ShippingMode"], parts.mode_lookup, ["ShippingMode"], "shipping_mode"),
+        without_member(S.GEO_COLUMNS, parts.region_lookup, star.dim_region, "RegionKey", "region"),
+        without_member(["ShippingMode"], parts.mode_lookup, star.dim_shipping, "ShippingModeKey", "shipping_mode"),
     ]
     return reduce(DataFrame.unionByName, parts_out)
 

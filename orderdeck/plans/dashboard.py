@@ -504,3 +504,15 @@ def ship_days_check(star: Star) -> DataFrame:
     return (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
                .select("ShippingMode", "OrderLineCount", "MatchingLines", "MismatchedLines", "AvgGapDays")
                .orderBy("ShippingMode"))
+
+
+def named_fact(star: Star) -> DataFrame:
+    """Fact lines with the segment, product, geography and mode names of their dimension members."""
+    return (star.fact.join(star.dim_customer.select("CustomerId", "CustomerSegment"), "CustomerId")
+                .join(star.dim_product.select("ProductCardId", "ProductName"), "ProductCardId")
+                .join(star.dim_region.select("RegionKey", *S.GEO_COLUMNS), "RegionKey")
+                .join(star.dim_shipping.select("ShippingModeKey", "ShippingMode"), "ShippingModeKey")
+                .select("OrderItemId", "OrderId", "OrderDateKey", "ShipDateKey", "CustomerId", "CustomerSegment",
+                        "ProductCardId", "ProductName", "Market", "OrderRegion", "OrderCountry", "OrderState", "OrderCity",
+                        "ShippingMode", "OrderStatus", "PaymentType", "DeliveryStatus", "IsLateDelivery",
+                        "OrderItemQuantity", "Sales", "OrderItemTotal", "OrderProfitPerOrder"))

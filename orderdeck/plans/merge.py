@@ -1,22 +1,24 @@
 """Upserting order-line versions into a stored fact table.
 
-The store is log-structured. Each applied batch appends its line versions
-(already parsed and classified) as one partition of a version log, and
-appends the region and shipping-mode members it introduces, numbered after
-the largest existing key, so existing keys never change. The fact table is
-the newest version of every line in the log that loads, resolved with the
-member keys; :meth:`FactStore.compact` writes it out as a stored table
-that readers scan directly.
-
-Appending never rewrites earlier data, so a batch costs time in proportion
-to its own size. Every write of a batch replaces exactly that batch's own
-partitions, and a batch is marked applied only after all of them are
-written, so re-applying a batch or resuming after a stop at any point
-gives the same rows.
+The store is log-structured. Each run appends the line versions of the
+extracts it applies (already parsed and classified), and the spellings,
+regions and shipping modes they introduce, numbered after the largest existing
+key, so existing keys never change. The fact table is the newest version of
+every line in the log that loads, resolved with the member keys;
+:meth:`FactStore.compact` writes it out as a stored table that readers scan
+directly.
+
+Appending never rewrites earlier data, so a run costs time in proportion to
+the extracts it applies. All that a run writes is in partitions of its own,
+and counts only once a single marker file names the run and its extracts. A
+run that stops earlier leaves nothing that is ever read.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,17 @@ from orderdeck.operators.sizing import BROADCAST_ROW_LIMIT, attach_totals, broad
 from orderdeck.operators.versions import latest_line_versions
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.star import fact_from_lines
-from orderdeck.sources.storage import path_exists
+from orderdeck.sources.storage import path_exists, persist_table
 
 _FOLD = [f"{c}__fold" for c in S.GEO_COLUMNS]
 _KEY_COLUMNS = S.GEO_COLUMNS + ["ShippingMode"]
+# What the fact and the rejects need of a line; names, addresses and the like stay in staging.
+_LINE_COLUMNS = [
+    "OrderItemId", "OrderId", "extracted_at", "extract_file", "Reason", "OrderDateKey", "ShipDateKey",
+    "CustomerId", "ProductCardId", *_KEY_COLUMNS, "OrderStatus", "Type", "DaysForShippingReal",
+    "DaysForShipmentScheduled", "LateDeliveryRisk", "DeliveryStatus", "Sales", "OrderItemTotal",
+    "OrderProfitPerOrder", "OrderItemProfitRatio", "OrderItemDiscount", "OrderItemDiscountRate",
+    "OrderItemQuantity", "OrderItemProductPrice", "SalesPerCustomer"]
 
 
 class FactStore:
@@ -43,104 +52,76 @@ class FactStore:
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    # -- batch log -----------------------------------------------------------
-    def committed(self, batch: int) -> bool:
-        return path_exists(self.spark, self._path(f"_batches/batch={batch}"))
-
-    def committed_numbers(self) -> list[int]:
-        """Numbers of the applied batches, from the batch log's folder names."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path("_batches"))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+    # -- finished runs -------------------------------------------------------
+    def _finished(self) -> list:
+        """A row per finished run: its name and the extracts it applied."""
+        path = self._path("applied")
+        if not path_exists(self.spark, path):
             return []
-        names = [st.getPath().getName() for st in fs.listStatus(path)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+        return self.spark.read.schema("run string, extracts array<string>").json(path).collect()
+
+    def applied(self) -> set[str]:
+        """The extracts applied so far."""
+        return {extract for run in self._finished() for extract in run.extracts}
 
-    def record(self, batch: int, label: str) -> None:
-        """Mark ``batch`` applied by writing its marker file (label inside)."""
+    def _finish(self, run: str, extracts: list[str]) -> None:
+        """Make a run count, by putting its marker file in place."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(f"_batches/batch={batch}/label"))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = fs.create(path, True)
-        out.write(bytearray(label.encode("utf-8")))
+        target = jvm.org.apache.hadoop.fs.Path(self._path(f"applied/{run}.json"))
+        draft = jvm.org.apache.hadoop.fs.Path(self._path(f"applied/.{run}"))
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps({"run": run, "extracts": extracts}).encode("utf-8")))
         out.close()
+        if not fs.rename(draft, target):
+            raise OSError(f"can't write {target}")
 
-    def applied(self) -> DataFrame:
-        """Applied batches: their numbers (labels sit in each marker file)."""
-        return self._committed_batches()
+    def _append(self, df: DataFrame, name: str, run: str) -> None:
+        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self._path(name))
 
-    def _committed_batches(self, extra: int | None = None) -> DataFrame:
-        numbers = self.committed_numbers() + ([extra] if extra is not None else [])
-        return self.spark.createDataFrame([(n,) for n in numbers], "batch long")
-
-    def _append(self, df: DataFrame, name: str, batch: int, skip_empty: bool = False) -> None:
-        if skip_empty and df.isEmpty():
-            return
-        (df.withColumn("batch", F.lit(batch).cast("long"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch").parquet(self._path(name)))
-
-    def _log(self, name: str, schema: str, before: int | None = None,
-             extra: int | None = None) -> DataFrame:
-        """Rows of log ``name`` from committed batches (plus batch ``extra``,
-        and only those below ``before``)."""
+    def _log(self, name: str, schema: str, also: str | None = None) -> DataFrame:
+        """Rows of log ``name`` from finished runs, and from the run ``also``."""
         path = self._path(name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema + ", batch long")
-        df = self.spark.read.parquet(path)
-        # One row per applied batch.
-        df = df.join(F.broadcast(self._committed_batches(extra)), "batch", "left_semi")
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        return df
-
-    # -- applying a batch ------------------------------------------------------
-    def apply(self, versions: DataFrame, batch: int, label: str = "") -> None:
-        """Upsert the order-line ``versions`` as batch number ``batch``."""
-        if self.committed(batch):
+            return self.spark.createDataFrame([], schema + ", run string")
+        runs = [run.run for run in self._finished()] + ([also] if also else [])
+        return self.spark.read.parquet(path).where(F.col("run").isin(runs))
+
+    # -- applying extracts ---------------------------------------------------
+    def apply(self, versions: DataFrame, extracts: list[str]) -> None:
+        """Upsert the order-line ``versions`` of ``extracts``, unless all were applied before."""
+        if set(extracts) <= self.applied():
             return
+        run = f"run-{uuid.uuid4().hex}"
         newest = latest_line_versions(versions)
         prepared = with_date_keys(newest).withColumn("Reason", reject_reason())
-        self._append(prepared, "versions", batch)
-        added = self.spark.read.parquet(self._path("versions")).where(F.col("batch") == batch)
+        self._append(prepared.select(*_LINE_COLUMNS), "versions", run)
+        added = self.spark.read.parquet(self._path("versions")).where(F.col("run") == run)
 
-        known = self._log("spellings", "ColumnName string, Spelling string, Fold string", before=batch)
+        known = self._log("spellings", "ColumnName string, Spelling string, Fold string")
         seen = (added.select(*_KEY_COLUMNS)
                      .unpivot([], _KEY_COLUMNS, "ColumnName", "Spelling")
                      .where(F.col("Spelling").isNotNull()).distinct())
-        new_spellings = (seen.join(known.select("ColumnName", "Spelling"), ["ColumnName", "Spelling"],
-                                   "left_anti")
-                             .withColumn("Fold", fold_spelling("Spelling")))
-        self._append(new_spellings, "spellings", batch, skip_empty=True)
-        spellings = self._log("spellings", "ColumnName string, Spelling string, Fold string",
-                              extra=batch)
-
-        regions = self._log("regions", ", ".join(f"{f} string" for f in _FOLD) + ", RegionKey int",
-                            before=batch)
-        cand = (_folded_tuples(added.where(F.col("Reason").isNull()), spellings)
-                .select(*_FOLD).distinct()
-                .join(regions.select(*_FOLD), _FOLD, "left_anti"))
-        if not cand.isEmpty():
-            self._append(_number_after(cand, regions, "RegionKey", _FOLD), "regions", batch)
-
-        modes = self._log("modes", "Fold string, ShippingModeKey int", before=batch)
-        mode_cand = (added.where(F.col("Reason").isNull()).select("ShippingMode").distinct()
-                          .join(spellings.where(F.col("ColumnName") == "ShippingMode")
-                                         .select(F.col("Spelling").alias("ShippingMode"), "Fold"),
-                                "ShippingMode")
-                          .select("Fold").distinct()
-                          .join(modes.select("Fold"), "Fold", "left_anti"))
-        if not mode_cand.isEmpty():
-            self._append(_number_after(mode_cand, modes, "ShippingModeKey", ["Fold"]), "modes", batch)
-
-        self.record(batch, label)
+        self._append(seen.join(known.select("ColumnName", "Spelling"), ["ColumnName", "Spelling"], "left_anti")
+                         .withColumn("Fold", fold_spelling("Spelling")), "spellings", run)
+        spellings = self._log("spellings", "ColumnName string, Spelling string, Fold string", also=run)
+
+        valid = added.where(F.col("Reason").isNull())
+        regions = self._log("regions", ", ".join(f"{f} string" for f in _FOLD) + ", RegionKey int")
+        new = _folded_tuples(valid, spellings).select(*_FOLD).distinct().join(regions.select(*_FOLD), _FOLD, "left_anti")
+        self._append(_number_after(new, regions, "RegionKey", _FOLD), "regions", run)
+
+        modes = self._log("modes", "Fold string, ShippingModeKey int")
+        of_modes = spellings.where(F.col("ColumnName") == "ShippingMode").select(F.col("Spelling").alias("ShippingMode"), "Fold")
+        new = valid.select("ShippingMode").distinct().join(of_modes, "ShippingMode").select("Fold").distinct().join(modes.select("Fold"), "Fold", "left_anti")
+        self._append(_number_after(new, modes, "ShippingModeKey", ["Fold"]), "modes", run)
+        self._finish(run, extracts)
 
     # -- reading -------------------------------------------------------------
     def latest_lines(self) -> DataFrame:
         """The newest applied version of every line, parsed and classified."""
         versions = self._log("versions", "OrderItemId long, extracted_at timestamp")
-        return latest_line_versions(versions).drop("batch")
+        return latest_line_versions(versions).drop("run")
 
     def fact(self) -> DataFrame:
         """Fact rows of the newest version of every applied line."""
@@ -163,11 +144,13 @@ class FactStore:
                     .select("OrderItemId", "extracted_at", "extract_file", "Reason"))
 
     def compact(self) -> DataFrame:
-        """Write the current fact and rejects as stored tables; return the fact."""
-        self.rejects().write.mode("overwrite").parquet(self._path("rejects"))
-        path = self._path("fact")
-        self.fact().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Write the current fact and rejects as new stored tables; return the fact.
+
+        Earlier tables stay, so readers never meet a missing one.
+        """
+        version = uuid.uuid4().hex
+        persist_table(self.rejects(), self._path(f"rejects/{version}"))
+        return persist_table(self.fact(), self._path(f"fact/{version}"))
 
 
 def _folded_tuples(lines: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -194,26 +177,25 @@ def _number_after(new: DataFrame, existing: DataFrame, key: str, order: list[str
             .drop("_top", "_n"))
 
 
-def merge_extracts(order_lines: DataFrame, location: str, extracts_per_merge: int = 1) -> DataFrame:
-    """Apply every extract of ``order_lines`` not yet applied, oldest first.
+def merge_extracts(order_lines: DataFrame, location: str) -> DataFrame:
+    """Apply every extract of ``order_lines`` that the store at ``location`` has not applied.
 
-    An extract is the set of rows sharing one ``extracted_at``; extracts are
-    numbered by time order and each is recorded in the store's batch log
-    under its own number, so a rerun or a resumed run skips what is
-    already applied. ``extracts_per_merge`` lets a run that is catching up
-    on a backlog apply several consecutive pending extracts in one
-    upsert; because the newest version of a line always wins, the result
-    is the same as applying them one by one. Returns the compacted fact.
+    An extract is the set of rows sharing one ``extracted_at``, which is also
+    its name in the store: one that arrives after newer ones is still found
+    and applied. All waiting extracts go into one upsert, whose result is
+    that of applying them one by one in order of time, because the newest
+    version of a line always wins. Only their rows are read. Returns the
+    compacted fact.
     """
-    spark = order_lines.sparkSession
-    store = FactStore(spark, location)
-    extracts = [r["extracted_at"] for r in
-                order_lines.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    pending = [(n, at) for n, at in enumerate(extracts) if not store.committed(n)]
-    for i in range(0, len(pending), extracts_per_merge):
-        group = pending[i:i + extracts_per_merge]
-        rows = order_lines.where(F.col("extracted_at").isin([at for _, at in group]))
-        store.apply(rows, group[-1][0], ",".join(str(at) for _, at in group))
-        for n, at in group[:-1]:
-            store.record(n, str(at))
+    store = FactStore(order_lines.sparkSession, location)
+    done = store.applied()
+    name = F.coalesce(F.unix_micros(F.col("extracted_at").cast("timestamp_ltz")).cast("string"), F.lit("none"))
+    found = order_lines.select("extracted_at", name.alias("name")).distinct().collect()
+    waiting = [r for r in found if r.name not in done]
+    if waiting:
+        at = [r.extracted_at for r in waiting if r.extracted_at is not None]
+        rows = F.col("extracted_at").isin(at)
+        if len(at) < len(waiting):
+            rows = rows | F.col("extracted_at").isNull()
+        store.apply(order_lines.where(rows), sorted(r.name for r in waiting))
     return store.compact()

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderdeck import jobs
@@ -83,19 +84,32 @@ def _same_fact(a, b):
         assert n == pairs.select("x").distinct().count() == pairs.select("y").distinct().count()
 
 
-def test_incremental_merge_equals_batch_and_resumes(spark, odd):
+def test_incremental_merge_survives_stops_and_late_extracts(spark, odd, monkeypatch):
     lines = read_order_lines(spark, odd)
     location = _fresh(spark, "merge")
     stamps = [r[0] for r in lines.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    half = stamps[len(stamps) // 2]
-    # A first run that stops half way, then a full run that resumes.
-    merge_extracts(lines.where(F.col("extracted_at") < half), location, extracts_per_merge=40)
-    merged = merge_extracts(lines, location, extracts_per_merge=40)
+    late, half = stamps[3], stamps[len(stamps) // 2]
+    merge_extracts(lines.where((F.col("extracted_at") < half) & (F.col("extracted_at") != late)), location)
+    # A run that stops after each of its writes in turn leaves nothing behind.
+    append = FactStore._append
+    for writes in range(1, 5):
+        left = iter(range(writes))
+
+        def stops(self, *args):
+            append(self, *args)
+            if next(left) == writes - 1:
+                raise InterruptedError
+
+        monkeypatch.setattr(FactStore, "_append", stops)
+        with pytest.raises(InterruptedError):
+            merge_extracts(lines, location)
+    monkeypatch.setattr(FactStore, "_append", append)
+    merged = merge_extracts(lines, location)
     _same_fact(merged, jobs.fact_orders(spark, odd))
     store = FactStore(spark, location)
-    assert len(store.committed_numbers()) == len(stamps)
+    assert len(store.applied()) == len(stamps)
     # Applying an extract again changes nothing.
-    store.apply(lines.where(F.col("extracted_at") == stamps[0]), 0, "again")
+    store.apply(lines.where(F.col("extracted_at") == stamps[0]), sorted(store.applied())[:1])
     _same_fact(store.fact(), jobs.fact_orders(spark, odd))
 
 
