@@ -1,9 +1,7 @@
 """Structured Streaming jobs over order-line extracts as they land.
 
 Extract files arrive in a folder; :func:`order_line_stream` reads them as a
-stream in arrival order. Per-line state (the last version seen, or whether
-a line was counted) lives in Spark's state store through
-``applyInPandasWithState``; results go to exactly-once file sinks or to
-tables updated per micro-batch in ``foreachBatch`` with writes that a
-replayed batch simply repeats.
+stream. What is known of each line is kept in Spark's state store by built-in
+aggregates, so no row passes through Python. Every micro-batch writes its
+results to a folder of its own, which a replayed batch simply writes again.
 """

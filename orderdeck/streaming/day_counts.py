@@ -1,78 +1,53 @@
 """Lines, orders and late deliveries per order day, from the stream.
 
-A line counts once, by its first arriving version (among versions with a
-readable order date), in the one-day window of its order date, and only if
-that version arrived at most 30 days after the end of that day. The state
-that says a line was already seen is dropped once the watermark (the
-arrival time of the stream) passes that deadline, so state covers only
-the last 30 days of order dates.
+A line counts once, by its first version with a readable order date, in the
+day of that date, and only if that version's extract was cut at most 30 days
+after the end of the day. Spark drops what it knows of a day, and versions
+that still arrive for it, once newer extracts are past that limit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderdeck.functions.dates import parse_us_datetime
+from orderdeck.streaming.line_state import read_log, start_log
 
 LATE_LIMIT_DAYS = 30
-COUNTED_SCHEMA = T.StructType([
-    T.StructField("OrderDay", T.DateType()),
-    T.StructField("OrderId", T.LongType()),
-    T.StructField("OrderItemId", T.LongType()),
-    T.StructField("LateDeliveryRisk", T.IntegerType()),
-])
-_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def counted_lines(lines: DataFrame, limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
-    """A stream of the lines that count, one row per line, in its order day."""
-    events = (lines.withColumn("_ts", parse_us_datetime("OrderDate"))
-                   .where(F.col("_ts").isNotNull() & F.col("OrderItemId").isNotNull())
-                   .select("OrderItemId", "OrderId", "extracted_at",
-                           F.window("_ts", "1 day").start.cast("date").alias("OrderDay"),
-                           F.col("LateDeliveryRisk").cast("int").alias("LateDeliveryRisk"))
-                   .withColumn("_deadline", F.date_add("OrderDay", limit_days + 1).cast("timestamp"))
-                   .withWatermark("extracted_at", "0 seconds"))
-
-    def step(key, batches, state):
-        import pandas as pd
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = frame.sort_values("extracted_at").iloc[0]
-        deadline = pd.Timestamp(first["_deadline"])
-        if pd.Timestamp(first["extracted_at"]) <= deadline:
-            order = None if pd.isna(first["OrderId"]) else int(first["OrderId"])
-            late = None if pd.isna(first["LateDeliveryRisk"]) else int(first["LateDeliveryRisk"])
-            yield pd.DataFrame({"OrderDay": [first["OrderDay"]],
-                                "OrderId": pd.array([order], dtype="Int64"),
-                                "OrderItemId": [int(key[0])],
-                                "LateDeliveryRisk": pd.array([late], dtype="Int32")})
-        state.update((True,))
-        deadline_ms = int(deadline.value // 1_000_000)
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-
-    return events.groupBy("OrderItemId").applyInPandasWithState(
-        step, COUNTED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_day_counts(lines: DataFrame, sink: str, checkpoint: str):
-    """Append counted lines to a Parquet sink (exactly once, via the checkpoint)."""
-    return (counted_lines(lines).writeStream.format("parquet")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def day_counts(counted: DataFrame) -> DataFrame:
-    """Per order day: counted lines, distinct orders and late deliveries."""
-    return (counted.groupBy("OrderDay")
-                   .agg(F.count(F.lit(1)).alias("Lines"),
-                        F.countDistinct("OrderId").alias("Orders"),
-                        F.count_if(F.col("LateDeliveryRisk") == 1).alias("LateDeliveries"))
-                   .orderBy("OrderDay"))
+FIRST_VERSIONS = "OrderItemId long, OrderDay date, extracted_at timestamp, OrderId long, LateDeliveryRisk int"
+
+
+def first_versions(lines: DataFrame, limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
+    """A stream of each line's first version in each day its order date names."""
+    ordered = parse_us_datetime("OrderDate")
+    extracted = F.col("extracted_at").cast("timestamp")
+    events = (lines.withColumn("_ordered", ordered).where(F.col("_ordered").isNotNull() & F.col("OrderItemId").isNotNull())
+                   .select("OrderItemId", F.to_date("_ordered").alias("OrderDay"),
+                           # An order date after its extract must not make other days late.
+                           F.least(F.col("_ordered").cast("timestamp"), extracted).alias("_event"),
+                           F.struct(extracted.alias("extracted_at"), "OrderId", F.col("LateDeliveryRisk").cast("int").alias("LateDeliveryRisk")).alias("_version"),
+                           F.current_timestamp().alias("_arrived"))
+                   # A day more than the limit, for extracts whose files come in several batches.
+                   .withWatermark("_event", f"{limit_days + 1} days"))
+    return (events.groupBy(F.window("_event", "1 day"), "OrderItemId", "OrderDay")
+                  .agg(F.min("_version").alias("_first"), F.min("_arrived").alias("_from"), F.max("_arrived").alias("_to"))
+                  .where("_from = _to")  # the first batch that brings the line
+                  .select("OrderItemId", "OrderDay", "_first.*"))
+
+
+def start_day_counts(lines: DataFrame, path: str, checkpoint: str):
+    """Log the first version of every line in ``path``."""
+    return start_log(first_versions(lines), path, checkpoint)
+
+
+def day_counts(spark: SparkSession, path: str, limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
+    """Per order day: counted lines, distinct orders and late deliveries, from the log in ``path``."""
+    order = Window.partitionBy("OrderItemId").orderBy("extracted_at", "OrderDay")
+    first = read_log(spark, path, FIRST_VERSIONS).withColumn("_n", F.row_number().over(order)).where("_n = 1")
+    timely = first.where(F.col("extracted_at") <= F.date_add("OrderDay", limit_days + 1).cast("timestamp"))
+    return (timely.groupBy("OrderDay")
+                  .agg(F.count(F.lit(1)).alias("Lines"),
+                       F.countDistinct("OrderId").alias("Orders"),
+                       F.count_if(F.col("LateDeliveryRisk") == 1).alias("LateDeliveries"))
+                  .orderBy("OrderDay"))

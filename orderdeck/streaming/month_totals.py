@@ -1,143 +1,100 @@
 """Monthly sales, profit and order counts kept current from the stream.
 
-Each line's contribution (its order month, order, sales and profit, if its
-newest version loads into the fact) is kept as per-line state. When a newer
-version arrives, the old contribution is retracted and the new one added,
-as signed delta rows. Each micro-batch appends its deltas, partitioned by
-month, and then recomputes only the months it touched; months keep
-counting lines that arrive long after their order.
+When a newer version of a line arrives, what the old one added to its month
+is taken back and the new one is added. Totals are kept per order, as an
+order counts once in a month however many lines it has; a micro-batch reads
+and writes only those of the months it touches. Months keep counting lines
+that arrive long after their order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderdeck.functions.dates import key_year_month
-from orderdeck.operators.sizing import broadcast_if_small
+from orderdeck.functions.dates import key_month, month_label
 from orderdeck.plans.lines import reject_reason, with_date_keys
-from orderdeck.sources.storage import path_exists
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("YearMonth", T.StringType()),
-    T.StructField("OrderId", T.LongType()),
-    T.StructField("dLines", T.LongType()),
-    T.StructField("dSalesCents", T.LongType()),
-    T.StructField("dSalesValues", T.LongType()),
-    T.StructField("dProfitCents", T.LongType()),
-    T.StructField("dProfitValues", T.LongType()),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("at", T.TimestampType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("order", T.LongType()),
-    T.StructField("sales", T.LongType()),
-    T.StructField("profit", T.LongType()),
-])
-
-
-def contributions(lines: DataFrame) -> DataFrame:
-    """Per arriving row: its line, version time and fact contribution (or none)."""
-    prepared = with_date_keys(lines).withColumn("Reason", reject_reason())
-    loads = F.col("Reason").isNull()
-    return prepared.select(
-        "OrderItemId", "extracted_at",
-        F.when(loads, key_year_month("OrderDateKey")).alias("YearMonth"),
-        "OrderId",
-        (F.col("Sales") * 100).cast("long").alias("SalesCents"),
-        (F.col("OrderProfitPerOrder") * 100).cast("long").alias("ProfitCents"))
-
-
-def month_deltas(lines: DataFrame) -> DataFrame:
-    """A stream of signed contribution changes, one or two rows per new version."""
-
-    def step(key, batches, state):
-        import pandas as pd
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("extracted_at")
-        row = frame.iloc[-1]
-        at = pd.Timestamp(row["extracted_at"])
-        out = []
-
-        def value(v):
-            return None if pd.isna(v) else int(v)
-
-        def emit(month, order, sales, profit, sign):
-            if month is None:
-                return
-            out.append((month, order, sign,
-                        None if sales is None else sign * sales, 0 if sales is None else sign,
-                        None if profit is None else sign * profit, 0 if profit is None else sign))
-
-        if state.exists:
-            old_at, old_month, old_order, old_sales, old_profit = state.get
-            if at <= pd.Timestamp(old_at):
-                return
-            emit(old_month, old_order, old_sales, old_profit, -1)
-        month = None if pd.isna(row["YearMonth"]) else row["YearMonth"]
-        new = (month, value(row["OrderId"]), value(row["SalesCents"]), value(row["ProfitCents"]))
-        emit(*new, 1)
-        state.update((at.to_pydatetime(), *new))
-        if out:
-            frame = pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-            for c in frame.columns[1:]:
-                frame[c] = pd.array(frame[c], dtype="Int64")
-            yield frame
-
-    return (contributions(lines).where(F.col("OrderItemId").isNotNull())
-            .groupBy("OrderItemId")
-            .applyInPandasWithState(step, DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Sales, profit and distinct orders per month from accumulated deltas."""
-    per_order = (deltas.groupBy("YearMonth", "OrderId")
-                       .agg(F.sum("dLines").alias("_lines"),
-                            F.sum("dSalesCents").alias("_sales"), F.sum("dSalesValues").alias("_sn"),
-                            F.sum("dProfitCents").alias("_profit"), F.sum("dProfitValues").alias("_pn")))
-    per_month = (per_order.groupBy("YearMonth")
-                          .agg(F.sum("_lines").alias("_lines"),
-                               F.sum("_sales").alias("_sales"), F.sum("_sn").alias("_sn"),
-                               F.sum("_profit").alias("_profit"), F.sum("_pn").alias("_pn"),
-                               F.count_if((F.col("_lines") > 0) & F.col("OrderId").isNotNull())
-                                .alias("OrderCount")))
-    money = T.DecimalType(22, 2)
-    return per_month.select(
-        "YearMonth",
-        F.when(F.col("_sn") > 0, (F.col("_sales").cast(money) / 100).cast(money)).alias("TotalSales"),
-        F.when(F.col("_pn") > 0, (F.col("_profit").cast(money) / 100).cast(money)).alias("TotalProfit"),
-        "OrderCount",
-        (F.col("_lines") > 0).alias("_present"))
+from orderdeck.plans.reports import MONEY_SUM
+from orderdeck.sources.storage import path_exists, persist_table
+from orderdeck.streaming.line_state import changed_lines
+
+_SUMS = ["Lines", "Sales", "SalesValues", "Profit", "ProfitValues"]
+_MONTHS = f"OrderMonth int, TotalSales {MONEY_SUM}, TotalProfit {MONEY_SUM}, OrderCount long, orders_in int"
+
+
+def month_changes(lines: DataFrame) -> DataFrame:
+    """A stream of what to add to the totals of a month and order, one or two rows per changed line."""
+    loads = with_date_keys(lines).withColumn("Reason", reject_reason())
+    month = F.when(F.col("Reason").isNull(), key_month("OrderDateKey"))
+    columns = ["OrderMonth", "OrderId", "Sales", "OrderProfitPerOrder"]
+    touched = changed_lines(loads.withColumn("OrderMonth", month), columns)
+    newest = {name: F.try_element_at(name, F.lit(-1)) for name in ("before", "now")}
+    value = {name: F.struct(*[v[c].alias(c) for c in columns]) for name, v in newest.items()}
+
+    def signed(name: str, sign: int):
+        v, s = newest[name], F.lit(sign)
+        return F.struct(
+            v["OrderMonth"].alias("OrderMonth"), v["OrderId"].alias("OrderId"), s.cast("long").alias("Lines"),
+            (v["Sales"] * s).cast(MONEY_SUM).alias("Sales"), (v["Sales"].isNotNull().cast("long") * s).alias("SalesValues"),
+            (v["OrderProfitPerOrder"] * s).cast(MONEY_SUM).alias("Profit"), (v["OrderProfitPerOrder"].isNotNull().cast("long") * s).alias("ProfitValues"))
+
+    return (touched.where(~value["before"].eqNullSafe(value["now"]))
+                   .select(F.inline(F.array(signed("before", -1), signed("now", 1))))
+                   .where(F.col("OrderMonth").isNotNull()))
+
+
+def _per_order(rows: DataFrame) -> DataFrame:
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM if c in ("Sales", "Profit") else "long").alias(c) for c in _SUMS]
+    return rows.groupBy("OrderMonth", "OrderId").agg(*sums)
 
 
 def start_month_totals(lines: DataFrame, location: str, checkpoint: str):
-    """Keep ``location``/result current: one row per month with fact lines."""
+    """Keep the totals under ``location`` current with ``lines``.
+
+    Batch ``n`` writes ``changes``, ``orders`` (the months it touched) and
+    ``months`` (all months, each naming the batch that holds its orders).
+    """
     spark = lines.sparkSession
 
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
-        deltas_path = f"{location}/deltas"
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("YearMonth", "batch").parquet(deltas_path))
-        if not path_exists(spark, deltas_path):
-            return
-        stored = spark.read.parquet(deltas_path)
-        touched = stored.where(F.col("batch") == batch_id).select("YearMonth").distinct()
-        stored = stored.join(broadcast_if_small(touched), "YearMonth",
-                                                     "left_semi")
-        (monthly_from_deltas(stored.drop("batch"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("YearMonth").parquet(f"{location}/result"))
-
-    return (month_deltas(lines).writeStream.foreachBatch(fold_in)
+    def fold_in(batch: DataFrame, number: int) -> None:
+        changes = persist_table(_per_order(batch), f"{location}/changes/batch={number}")
+        touched = [r.OrderMonth for r in changes.select("OrderMonth").distinct().collect()]  # a few months
+        months = _months(spark, location, number - 1)
+        rows = changes
+        for held in months.where(F.col("OrderMonth").isin(touched)).groupBy("orders_in").agg(F.collect_list("OrderMonth").alias("months")).collect():
+            stored = spark.read.parquet(f"{location}/orders/batch={held.orders_in}")
+            rows = rows.unionByName(stored.where(F.col("OrderMonth").isin(held.months)).select(changes.columns))
+        orders = _per_order(rows).where("Lines != 0")
+        orders.write.mode("overwrite").partitionBy("OrderMonth").parquet(f"{location}/orders/batch={number}")
+        if touched and orders_exist(number):
+            fresh = spark.read.parquet(f"{location}/orders/batch={number}").groupBy("OrderMonth").agg(
+                F.when(F.sum("SalesValues") > 0, F.sum("Sales")).cast(MONEY_SUM).alias("TotalSales"),
+                F.when(F.sum("ProfitValues") > 0, F.sum("Profit")).cast(MONEY_SUM).alias("TotalProfit"),
+                F.count("OrderId").alias("OrderCount"), F.lit(number).alias("orders_in"))
+        else:
+            fresh = spark.createDataFrame([], _MONTHS)
+        kept = months.where(~F.col("OrderMonth").isin(touched))
+        kept.unionByName(fresh).coalesce(1).write.mode("overwrite").parquet(f"{location}/months/batch={number}")
+
+    def orders_exist(number: int) -> bool:
+        """Whether the batch left any order in the months it touched."""
+        return bool(spark.read.schema("OrderId long").option("recursiveFileLookup", "true")
+                         .parquet(f"{location}/orders/batch={number}").take(1))
+
+    return (month_changes(lines).writeStream.outputMode("update").foreachBatch(fold_in)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _months(spark: SparkSession, location: str, number: int) -> DataFrame:
+    """The months as batch ``number`` left them."""
+    path = f"{location}/months/batch={number}"
+    return spark.read.schema(_MONTHS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _MONTHS)
+
+
 def read_month_totals(spark: SparkSession, location: str) -> DataFrame:
     """The current monthly totals written by :func:`start_month_totals`."""
-    result = spark.read.parquet(f"{location}/result")
-    return (result.where(F.col("_present"))
-                  .select("YearMonth", "TotalSales", "TotalProfit", "OrderCount")
-                  .orderBy("YearMonth"))
+    number = 0
+    while path_exists(spark, f"{location}/months/batch={number}/_SUCCESS"):
+        number += 1
+    return (_months(spark, location, number - 1)
+            .select(month_label("OrderMonth").alias("YearMonth"), "TotalSales", "TotalProfit", "OrderCount").orderBy("YearMonth"))

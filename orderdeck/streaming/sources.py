@@ -11,11 +11,13 @@ def order_line_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     """Order lines from Parquet extract files landing in ``folder``.
 
     Files are taken oldest first, at most ``files_per_trigger`` per
-    micro-batch; the schema is declared, never inferred.
+    micro-batch, from the folder and those in it; the schema is declared,
+    never inferred.
     """
     return (spark.readStream.schema(S.ORDER_LINES_SCHEMA)
                  .option("maxFilesPerTrigger", files_per_trigger)
                  .option("latestFirst", "false")
+                 .option("recursiveFileLookup", "true")
                  .parquet(folder))
 
 

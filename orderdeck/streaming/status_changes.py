@@ -2,60 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-TRANSITION_SCHEMA = T.StructType([
-    T.StructField("FromStatus", T.StringType()),
-    T.StructField("ToStatus", T.StringType()),
-    T.StructField("OrderItemId", T.LongType()),
-    T.StructField("ChangedAt", T.TimestampType()),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("at", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-])
+from orderdeck.streaming.line_state import changed_lines, read_log, start_log
+
+TRANSITIONS = "OrderItemId long, FromStatus string, ToStatus string, Times long"
+
+
+def _transitions(versions: str, times: int) -> Column:
+    """Each step from one status to a different one, NULL equal to NULL, counted ``times``."""
+    status = F.transform(versions, lambda v: v["OrderStatus"])
+    steps = F.greatest(F.size(versions) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(status, 1, steps), F.slice(status, 2, steps), lambda a, b: F.struct(
+        a.alias("FromStatus"), b.alias("ToStatus"), F.lit(times).cast("long").alias("Times")))
+    return F.filter(pairs, lambda p: ~p["FromStatus"].eqNullSafe(p["ToStatus"]))
 
 
 def status_transitions(lines: DataFrame) -> DataFrame:
-    """A stream of status transitions: one row per consecutive pair of
-    distinct versions of a line whose OrderStatus differs (NULL equal to
-    NULL). The last version of each line is kept as state."""
-
-    def step(key, batches, state):
-        import pandas as pd
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame = frame.drop_duplicates("extracted_at").sort_values("extracted_at")
-        last_at, last_status = state.get if state.exists else (None, None)
-        out = []
-        for at, status in zip(frame["extracted_at"], frame["OrderStatus"]):
-            status = None if pd.isna(status) else status
-            if last_at is not None and at <= pd.Timestamp(last_at):
-                continue
-            if last_at is not None and status != last_status:
-                out.append((last_status, status, int(key[0]), at))
-            last_at, last_status = at, status
-        state.update((pd.Timestamp(last_at).to_pydatetime(), last_status))
-        yield pd.DataFrame(out, columns=["FromStatus", "ToStatus", "OrderItemId", "ChangedAt"])
-
-    versions = lines.select("OrderItemId", "extracted_at", "OrderStatus").where(
-        F.col("OrderItemId").isNotNull())
-    return versions.groupBy("OrderItemId").applyInPandasWithState(
-        step, TRANSITION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_status_changes(lines: DataFrame, sink: str, checkpoint: str):
-    """Append transitions to a Parquet sink (exactly once, via the checkpoint)."""
-    return (status_transitions(lines).writeStream.format("parquet")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def transition_counts(transitions: DataFrame) -> DataFrame:
-    """Per (FromStatus, ToStatus): transitions and distinct lines."""
-    return (transitions.groupBy("FromStatus", "ToStatus")
-                       .agg(F.count(F.lit(1)).alias("Transitions"),
-                            F.countDistinct("OrderItemId").alias("Lines"))
-                       .orderBy(F.desc("Transitions"), "FromStatus", "ToStatus"))
+    """A stream of transitions: those of the lines touched, less what was counted of them before."""
+    return (changed_lines(lines, ["OrderStatus"])
+            .select("OrderItemId", F.inline(F.concat(_transitions("before", -1), _transitions("now", 1)))))
+
+
+def start_status_changes(lines: DataFrame, path: str, checkpoint: str):
+    """Log the transitions that each micro-batch of ``lines`` brings in ``path``."""
+    return start_log(status_transitions(lines), path, checkpoint)
+
+
+def transition_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per (FromStatus, ToStatus): transitions and distinct lines, from the log in ``path``."""
+    per_line = (read_log(spark, path, TRANSITIONS).groupBy("OrderItemId", "FromStatus", "ToStatus")
+                .agg(F.sum("Times").alias("_times")).where("_times > 0"))
+    return (per_line.groupBy("FromStatus", "ToStatus")
+                    .agg(F.sum("_times").alias("Transitions"), F.count(F.lit(1)).alias("Lines"))
+                    .orderBy(F.desc("Transitions"), "FromStatus", "ToStatus"))
