@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderdeck.plans import audits, dashboard, history, reports
+from orderdeck.plans import audits, dashboard, extracts, history, purchasing, reports
 from orderdeck.plans.star import LoadParts, Star, parts_from_prepared, stored_lines, stored_star
 from orderdeck.sources.tables import (read_line_logistics, read_order_lines,
                                       read_stock_levels, read_supply_partners)
@@ -332,6 +332,22 @@ def csv_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.named_fact(star)
 
 
+# --- restatements, extract audits and purchases ------------------------------------
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.sales_restatements(read_order_lines(spark, source_dir))
+
+
+def check_extract_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.check_extract_keys(read_order_lines(spark, source_dir))
+
+
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchasing.replenishment_plan(
+        star_of(spark, source_dir), read_stock_levels(spark, source_dir),
+        read_line_logistics(spark, source_dir), read_supply_partners(spark, source_dir))
+
+
 # --- approximate measures and baskets -------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:

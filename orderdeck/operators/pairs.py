@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.operators.sizing import broadcast_if_small
 
 # Items per chunk of a large basket; a chunk pair yields at most CHUNK^2 pairs.
 CHUNK = 64
@@ -28,7 +27,7 @@ def co_occurring_pairs(incidence: DataFrame, basket: str, item: str,
     pairs_in = incidence.select(basket, item).where(F.col(item).isNotNull()).distinct()
     frequent = (pairs_in.groupBy(item).agg(F.count(F.lit(1)).alias("_b"))
                         .where(F.col("_b") >= min_support).select(item))
-    pairs_in = pairs_in.join(broadcast_if_small(frequent), item, "left_semi")
+    pairs_in = pairs_in.join(frequent, item, "left_semi")
     sizes = (pairs_in.groupBy(basket).agg(F.count(F.lit(1)).alias("_n"))
                      .where(F.col("_n") >= 2))
     chunked = (pairs_in.join(sizes, basket)

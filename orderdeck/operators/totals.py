@@ -1,27 +1,8 @@
-"""Broadcasting only what is proven small.
-
-A broadcast side is copied to every executor, so its size must be known
-before the hint is given. :func:`broadcast_if_small` counts the rows of an
-already reduced (and usually materialised) table and hints a broadcast only
-under the bound; above it the join stays a shuffle join that adaptive
-execution can still re-plan from runtime sizes.
-"""
+"""Joining one-row aggregates without a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables under this many rows are broadcast. At a few hundred bytes
-# per row this stays well below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                       rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df``."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

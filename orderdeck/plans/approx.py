@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderdeck.functions.dates import key_month, month_label
-from orderdeck.operators.sizing import attach_totals, broadcast_if_small
+from orderdeck.operators.totals import attach_totals
 from orderdeck.plans.star import Star
 
 # Relative standard deviation of the distinct-customer sketch: 1%, so a 5%
@@ -34,7 +34,7 @@ def approx_distinct_customers(star: Star) -> DataFrame:
 def approx_sales_quantiles(star: Star) -> DataFrame:
     """Per market: line count, approximate median and 90th percentile of sales."""
     lines = (star.fact.where(F.col("Sales").isNotNull()).select("RegionKey", "Sales")
-                 .join(broadcast_if_small(star.dim_region.select("RegionKey", "Market")), "RegionKey"))
+                 .join(star.dim_region.select("RegionKey", "Market"), "RegionKey"))
     q = F.percentile_approx("Sales", [0.5, 0.9], QUANTILE_ACCURACY)
     return (lines.groupBy("Market")
                  .agg(F.count(F.lit(1)).alias("Lines"), q.alias("_q"))

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from orderdeck import schema as S
 from orderdeck.functions.dates import parse_us_datetime
-from orderdeck.operators.sizing import attach_totals, broadcast_if_small
+from orderdeck.functions.rows import null_flags, row_digest
+from orderdeck.operators.totals import attach_totals
 from orderdeck.operators.spelling import spelling_map
 from orderdeck.operators.versions import latest_line_versions
 from orderdeck.plans.lines import with_date_keys
@@ -36,9 +37,12 @@ def geo_cardinality(order_lines: DataFrame) -> DataFrame:
 
 
 def check_unique(order_lines: DataFrame) -> DataFrame:
-    """Order-line ids held by several rows: rows, distinct rows, extracts."""
-    cols = order_lines.columns
-    copies = order_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    """Order-line ids held by several rows: rows, distinct rows, extracts.
+
+    Rows are compared by a digest of all their columns, so none is shuffled whole.
+    """
+    copies = (order_lines.select("OrderItemId", "extracted_at", row_digest(order_lines.columns).alias("_row"))
+                         .groupBy("OrderItemId", "extracted_at", "_row").agg(F.count(F.lit(1)).alias("_n")))
     return (copies.groupBy("OrderItemId")
                   .agg(F.sum("_n").alias("RowCount"),
                        F.count(F.lit(1)).alias("DistinctRows"),
@@ -83,7 +87,7 @@ def check_foreign_keys(parts: LoadParts, star: Star) -> DataFrame:
                         .agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("Violations"))
                         .select(F.lit(label).alias("Relationship"), "Violations"))
 
-    dates = broadcast_if_small(star.dim_date.select("DateKey"))
+    dates = star.dim_date.select("DateKey")
     parts_out = [
         missing(["OrderDateKey"], dates, ["DateKey"], "order_date"),
         missing(["ShipDateKey"], dates, ["DateKey"], "ship_date"),
@@ -132,7 +136,8 @@ def date_keys(order_lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(order_lines: DataFrame) -> DataFrame:
     """Staging rows delivered more than once, identical in every column."""
-    return (order_lines.groupBy(*order_lines.columns)
+    return (order_lines.select("OrderItemId", "extracted_at", "extract_file", row_digest(order_lines.columns).alias("_row"))
+                       .groupBy("OrderItemId", "extracted_at", "extract_file", "_row")
                        .agg(F.count(F.lit(1)).alias("Copies"))
                        .where(F.col("Copies") >= 2)
                        .select("OrderItemId", "extracted_at", "extract_file", "Copies"))
@@ -167,7 +172,7 @@ def logistics_orphans(order_lines: DataFrame, fact: DataFrame, logistics: DataFr
                    .select(F.lit("line_without_record").alias("Kind"), "Rows", F.col("Rows").alias("Ids")))
     per_supplier = (logistics.where(F.col("SupplierId").isNotNull())
                              .groupBy("SupplierId").agg(F.count(F.lit(1)).alias("_rows")))
-    unknown = (per_supplier.join(broadcast_if_small(partners.select("SupplierId")), "SupplierId", "left_anti")
+    unknown = (per_supplier.join(partners.select("SupplierId"), "SupplierId", "left_anti")
                            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("Rows"),
                                 F.count(F.lit(1)).alias("Ids"))
                            .select(F.lit("unknown_supplier").alias("Kind"), "Rows", "Ids"))
@@ -207,7 +212,8 @@ def null_profile(order_lines: DataFrame) -> DataFrame:
     """NULLs of every staging column over raw rows and over latest versions.
 
     Two single-row aggregations (one over all rows, one over the latest
-    version of each line, which shuffles only NULL flags) are unpivoted to
+    version of each line, which shuffles its NULL flags as the bits of a
+    number) are unpivoted to
     one row per column and joined on the column name.
     """
     cols = order_lines.columns
@@ -221,10 +227,9 @@ def null_profile(order_lines: DataFrame) -> DataFrame:
                  F.col(f"{c}__null").alias("NullRows"),
                  (F.col(f"{c}__empty") if c in texts else F.lit(0)).cast("long").alias("EmptyText"))
         for c in cols])).alias("r")).select("r.*")
-    flags = order_lines.select("OrderItemId", F.col("extracted_at").alias("_at"),
-                               *[F.col(c).isNull().cast("int").alias(f"{c}__lines") for c in cols])
-    latest = latest_line_versions(flags.withColumnRenamed("_at", "extracted_at")).agg(
-        *[F.coalesce(F.sum(f"{c}__lines"), F.lit(0)).cast("long").alias(c) for c in cols])
+    flags = order_lines.select("OrderItemId", "extracted_at", null_flags(cols).alias("_nulls"))
+    latest = latest_line_versions(flags).agg(
+        *[F.count_if(F.col("_nulls").bitwiseAND(F.lit(1 << i)) != 0).alias(c) for i, c in enumerate(cols)])
     latest_rows = latest.unpivot([], cols, "ColumnName", "NullLines")
     order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     # One row per staging column on each side.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderdeck.functions.ratios import percent
 from orderdeck.operators.components import connected_components
 from orderdeck.operators.pairs import co_occurring_pairs
-from orderdeck.operators.sizing import attach_totals
+from orderdeck.operators.totals import attach_totals
 from orderdeck.plans.star import Star
 
 MIN_SHARED_ORDERS = 2

@@ -2,7 +2,7 @@
 
 Headline tiles, trends, breakdowns, logistics and stock views. As in the
 reports, the fact is reduced by a dimension key before a dimension is
-joined only for labels, small dimensions are broadcast after a row count,
+joined only for labels,
 and shares are computed against one-row totals or small per-group totals.
 """
 
@@ -16,7 +16,7 @@ from orderdeck.functions.dates import (key_month, key_to_date, key_year, key_yea
                                        month_label)
 from orderdeck.functions.ratios import percent, ratio
 from orderdeck.functions.text import fold_spelling, fold_text
-from orderdeck.operators.sizing import attach_totals, broadcast_if_small
+from orderdeck.operators.totals import attach_totals
 from orderdeck.operators.versions import latest_per_key
 from orderdeck.plans.reports import MONEY_SUM, monthly_totals
 from orderdeck.plans.star import Star
@@ -91,7 +91,7 @@ def shipping_mode_efficiency(star: Star) -> DataFrame:
                     F.count_if(F.col("IsLateDelivery") == 0).alias("_on_time"),
                     F.count("IsLateDelivery").alias("_flagged"),
                     F.avg(_over_schedule()).alias("AvgDaysOverSchedule")))
-    out = (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    out = (per.join(star.dim_shipping, "ShippingModeKey")
               .withColumn("OnTimePct", percent("_on_time", "_flagged")))
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("OnTimePct"))).cast("int")
     return (out.select("ShippingMode", "OrderLineCount", "OnTimePct", "AvgDaysOverSchedule",
@@ -101,22 +101,24 @@ def shipping_mode_efficiency(star: Star) -> DataFrame:
 
 def _with_region(star: Star, fact: DataFrame | None = None) -> DataFrame:
     fact = star.fact if fact is None else fact
-    return fact.join(broadcast_if_small(star.dim_region), "RegionKey")
+    return fact.join(star.dim_region, "RegionKey")
 
 
 def regional_sales(star: Star) -> DataFrame:
     """Sales, profit, orders and margin at every geography level.
 
-    One ``rollup`` over the five parts gives every level's paths in a
-    single aggregation; ``grouping_id`` names the level.
+    The fact is reduced to one row per region and order. One ``rollup`` over
+    the five parts then gives every level's paths in a single aggregation;
+    ``grouping_id`` names the level.
     """
     geo = S.GEO_COLUMNS
-    fact = star.fact.select("RegionKey", "OrderId", "Sales", "OrderProfitPerOrder")
-    rolled = (_with_region(star, fact)
+    orders = (star.fact.groupBy("RegionKey", "OrderId")
+                       .agg(F.sum("Sales").alias("Sales"), F.sum("OrderProfitPerOrder").alias("OrderProfitPerOrder")))
+    rolled = (_with_region(star, orders)
               .rollup(*geo)
               .agg(F.grouping_id().alias("_gid"),
-                   F.sum("Sales").alias("TotalSales"),
-                   F.sum("OrderProfitPerOrder").alias("TotalProfit"),
+                   F.sum("Sales").cast(MONEY_SUM).alias("TotalSales"),
+                   F.sum("OrderProfitPerOrder").cast(MONEY_SUM).alias("TotalProfit"),
                    F.countDistinct("OrderId").alias("OrderCount")))
     # grouping_id sets one bit per rolled-up part, the last part lowest.
     levels = {(1 << (len(geo) - i - 1)) - 1: name for i, name in enumerate(S.GEO_LEVELS)}
@@ -139,7 +141,7 @@ def _matching_members(dim: DataFrame, key: str, column: str, value) -> DataFrame
         wanted = fold_text(value)
         values = (dim.select(column).distinct()
                      .where(fold_spelling(column) == F.lit(wanted)))
-        return dim.join(broadcast_if_small(values), column, "left_semi").select(key)
+        return dim.join(values, column, "left_semi").select(key)
     return dim.where(F.col(column) == F.lit(value)).select(key)
 
 
@@ -165,7 +167,7 @@ def slice_star(star: Star, **equals) -> Star:
         dim, key = _dimension_of(star, column)
         members = _matching_members(dim, key, column, value)
         if key in ("RegionKey", "ShippingModeKey"):
-            members = broadcast_if_small(members)
+            members = members
         fact = fact.join(members, key, "left_semi")
     return star.replace(fact=fact)
 
@@ -193,8 +195,7 @@ def supplier_performance(star: Star, logistics: DataFrame, partners: DataFrame)
                      F.count_if(F.col("IsLateDelivery") == 0).alias("_on_time"),
                      F.count_if(~F.col("DeliveryStatus").eqNullSafe("Shipping canceled")).alias("_kept"),
                      F.avg("DaysForShippingReal").alias("AvgLeadTimeDays")))
-    names = broadcast_if_small(partners.select("SupplierId", "PartnerName")
-                                       .dropDuplicates(["SupplierId"]))
+    names = partners.select("SupplierId", "PartnerName").dropDuplicates(["SupplierId"])
     out = (per.join(names, "SupplierId", "left")
               .withColumn("OnTimePct", percent("_on_time", "LineCount"))
               .withColumn("FulfilmentPct", percent("_kept", "LineCount")))
@@ -213,7 +214,7 @@ def shipping_cost(star: Star, logistics: DataFrame) -> DataFrame:
                .agg(_lines().alias("CostedLines"),
                     F.sum("ShippingCost").alias("TotalShippingCost"),
                     F.sum("Sales").alias("_sales")))
-    return (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    return (per.join(star.dim_shipping, "ShippingModeKey")
                .select("ShippingMode", "CostedLines", "TotalShippingCost",
                        ratio("TotalShippingCost", "CostedLines").alias("CostPerLine"),
                        percent("TotalShippingCost", "_sales").alias("CostPctOfSales"))
@@ -268,9 +269,9 @@ def order_details(star: Star) -> DataFrame:
     products = star.dim_product.select("ProductCardId", "ProductName", "CategoryName",
                                        "DepartmentName")
     f = star.fact
-    joined = (f.join(broadcast_if_small(products), "ProductCardId")
-               .join(broadcast_if_small(star.dim_region), "RegionKey")
-               .join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    joined = (f.join(products, "ProductCardId")
+               .join(star.dim_region, "RegionKey")
+               .join(star.dim_shipping, "ShippingModeKey")
                .join(customers, "CustomerId"))
     return joined.select(
         "OrderItemId", "OrderId", key_to_date("OrderDateKey").alias("OrderDate"),
@@ -334,8 +335,8 @@ def late_rate_by_market_mode(star: Star) -> DataFrame:
     """Late-delivery rate for each market and shipping mode."""
     per = (star.fact.groupBy("RegionKey", "ShippingModeKey")
                .agg(_lines().alias("_n"), F.count_if(_late()).alias("_late")))
-    labelled = (per.join(broadcast_if_small(star.dim_region.select("RegionKey", "Market")), "RegionKey")
-                   .join(broadcast_if_small(star.dim_shipping), "ShippingModeKey"))
+    labelled = (per.join(star.dim_region.select("RegionKey", "Market"), "RegionKey")
+                   .join(star.dim_shipping, "ShippingModeKey"))
     out = (labelled.groupBy("Market", "ShippingMode")
                    .agg(F.sum("_n").alias("OrderLineCount"), F.sum("_late").alias("LateCount")))
     return (out.withColumn("LatePct", percent("LateCount", "OrderLineCount"))
@@ -345,7 +346,7 @@ def late_rate_by_market_mode(star: Star) -> DataFrame:
 def category_share_by_market(star: Star) -> DataFrame:
     """Each category's share of sales within each market, with its rank there."""
     per = star.fact.groupBy("RegionKey", "ProductCardId").agg(F.sum("Sales").alias("_sales"))
-    labelled = (per.join(broadcast_if_small(star.dim_region.select("RegionKey", "Market")), "RegionKey")
+    labelled = (per.join(star.dim_region.select("RegionKey", "Market"), "RegionKey")
                    .join(star.dim_product.select("ProductCardId", "CategoryName"), "ProductCardId"))
     out = (labelled.groupBy("Market", "CategoryName")
                    .agg(F.sum("_sales").cast(MONEY_SUM).alias("TotalSales")))
@@ -389,7 +390,7 @@ def shipping_delay_distribution(star: Star) -> DataFrame:
                             & F.col("DaysForShipmentScheduled").isNotNull())
     per = (timed.groupBy("ShippingModeKey", _over_schedule().cast("int").alias("DaysOverSchedule"))
                 .agg(_lines().alias("LineCount")))
-    labelled = per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    labelled = per.join(star.dim_shipping, "ShippingModeKey")
     mode = Window.partitionBy("ShippingMode")
     running = mode.orderBy("DaysOverSchedule").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     share = percent("LineCount", F.sum("LineCount").over(mode))
@@ -444,8 +445,8 @@ def sales_by_weekday(star: Star) -> DataFrame:
     per_day = (star.fact.groupBy("OrderDateKey")
                    .agg(F.sum("Sales").alias("_sales"), F.sum("OrderProfitPerOrder").alias("_profit"),
                         _lines().alias("_lines")))
-    calendar = broadcast_if_small(star.dim_date.select(
-        F.col("DateKey").alias("OrderDateKey"), "Weekday_Num", "WeekdayName", "IsWeekend"))
+    calendar = star.dim_date.select(
+        F.col("DateKey").alias("OrderDateKey"), "Weekday_Num", "WeekdayName", "IsWeekend")
     days = per_day.join(calendar, "OrderDateKey")
     orders = (star.fact.select("OrderDateKey", "OrderId").join(calendar, "OrderDateKey")
                   .groupBy("Weekday_Num").agg(F.countDistinct("OrderId").alias("OrderCount")))
@@ -460,8 +461,8 @@ def sales_by_weekday(star: Star) -> DataFrame:
 
 def sales_by_quarter(star: Star) -> DataFrame:
     """Sales, profit and orders per calendar year and quarter of the order date."""
-    calendar = broadcast_if_small(star.dim_date.select(
-        F.col("DateKey").alias("OrderDateKey"), "Year_Num", "Quarter_Num", "QuarterName"))
+    calendar = star.dim_date.select(
+        F.col("DateKey").alias("OrderDateKey"), "Year_Num", "Quarter_Num", "QuarterName")
     out = (star.fact.select("OrderDateKey", "OrderId", "Sales", "OrderProfitPerOrder")
                .join(calendar, "OrderDateKey")
                .groupBy("Year_Num", "Quarter_Num", "QuarterName")
@@ -501,7 +502,7 @@ def ship_days_check(star: Star) -> DataFrame:
                     F.count_if(F.col("_gap") == 0).alias("MatchingLines"),
                     F.count_if(F.col("_gap") != 0).alias("MismatchedLines"),
                     F.avg("_gap").alias("AvgGapDays")))
-    return (per.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    return (per.join(star.dim_shipping, "ShippingModeKey")
                .select("ShippingMode", "OrderLineCount", "MatchingLines", "MismatchedLines", "AvgGapDays")
                .orderBy("ShippingMode"))
 

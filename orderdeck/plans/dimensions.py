@@ -70,7 +70,7 @@ def _canon(c: str) -> str:
     return f"{c}__canonical"
 
 
-def region_members(lines: DataFrame, mapping: DataFrame, broadcast_map: bool = True):
+def region_members(lines: DataFrame, mapping: DataFrame):
     """Region members and the lookup from raw geography text to ``RegionKey``.
 
     Returns ``(members, lookup)``. ``members`` holds the five folded parts,
@@ -82,7 +82,7 @@ def region_members(lines: DataFrame, mapping: DataFrame, broadcast_map: bool = T
     tuples = lines.groupBy(*geo).agg(F.min("OrderItemId").alias("_first"))
     for c in geo:
         lk = column_lookup(mapping, c)
-        tuples = tuples.join(F.broadcast(lk) if broadcast_map else lk, on=c, how="left")
+        tuples = tuples.join(lk, on=c, how="left")
     folds = [_fold(c) for c in geo]
     members = tuples.select(*folds, *[_canon(c) for c in geo]).distinct()
     members = number_members(members, [F.col(f).asc_nulls_first() for f in folds], "RegionKey")

@@ -46,7 +46,8 @@ def reject_reason(start: dt.date = S.CALENDAR_START, end: dt.date = S.CALENDAR_E
              .when(geo_missing, "geography")
              .when(F.col("OrderDateKey").isNull(), "order_date")
              .when(F.col("ShipDateKey").isNull(), "ship_date")
-             .when(outside("OrderDateKey") | outside("ShipDateKey"), "calendar"))
+             .when(outside("OrderDateKey") | outside("ShipDateKey"), "calendar")
+             .when(F.col("OrderId").isNull(), "order"))
 
 
 def prepare_lines(order_lines: DataFrame, start: dt.date = S.CALENDAR_START,

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from orderdeck import schema as S
 from orderdeck.functions.text import fold_spelling
 from orderdeck.operators.positions import global_positions
-from orderdeck.operators.sizing import BROADCAST_ROW_LIMIT, attach_totals, broadcast_if_small
+from orderdeck.operators.totals import attach_totals
 from orderdeck.operators.versions import latest_line_versions
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.star import fact_from_lines
-from orderdeck.sources.storage import path_exists, persist_table
+from orderdeck.sources.storage import path_exists, persist_table, put_file
 
 _FOLD = [f"{c}__fold" for c in S.GEO_COLUMNS]
 _KEY_COLUMNS = S.GEO_COLUMNS + ["ShippingMode"]
@@ -66,15 +66,7 @@ class FactStore:
 
     def _finish(self, run: str, extracts: list[str]) -> None:
         """Make a run count, by putting its marker file in place."""
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(self._path(f"applied/{run}.json"))
-        draft = jvm.org.apache.hadoop.fs.Path(self._path(f"applied/.{run}"))
-        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = fs.create(draft, True)
-        out.write(bytearray(json.dumps({"run": run, "extracts": extracts}).encode("utf-8")))
-        out.close()
-        if not fs.rename(draft, target):
-            raise OSError(f"can't write {target}")
+        put_file(self.spark, self._path(f"applied/{run}.json"), json.dumps({"run": run, "extracts": extracts}))
 
     def _append(self, df: DataFrame, name: str, run: str) -> None:
         df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self._path(name))
@@ -135,8 +127,9 @@ class FactStore:
             *S.GEO_COLUMNS, "RegionKey")
         mode_lookup = (spellings.where(F.col("ColumnName") == "ShippingMode").join(modes, "Fold")
                                 .select(F.col("Spelling").alias("ShippingMode"), "ShippingModeKey"))
-        return fact_from_lines(valid, broadcast_if_small(region_lookup),
-                               broadcast_if_small(mode_lookup))
+        # Stored, so that Spark knows how small it is when it joins the lines.
+        region_lookup = persist_table(region_lookup, self._path(f"lookups/{uuid.uuid4().hex}"))
+        return fact_from_lines(valid, region_lookup, mode_lookup)
 
     def rejects(self) -> DataFrame:
         """Newest line versions that do not load, with the first failing rule."""
@@ -154,17 +147,12 @@ class FactStore:
 
 
 def _folded_tuples(lines: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Distinct geography tuples of ``lines`` with the fold of each part.
-
-    The spelling map is counted once; under the broadcast bound all five
-    lookups are broadcast.
-    """
-    small = spellings.count() <= BROADCAST_ROW_LIMIT
+    """Distinct geography tuples of ``lines`` with the fold of each part."""
     tuples = lines.select(*S.GEO_COLUMNS).distinct()
     for c in S.GEO_COLUMNS:
         lk = (spellings.where(F.col("ColumnName") == c)
                        .select(F.col("Spelling").alias(c), F.col("Fold").alias(f"{c}__fold")))
-        tuples = tuples.join(F.broadcast(lk) if small else lk, c, "left")
+        tuples = tuples.join(lk, c, "left")
     return tuples
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orderdeck.functions.dates import key_month, month_label
 from orderdeck.functions.ratios import percent
 from orderdeck.operators.positions import ntile_over
-from orderdeck.operators.sizing import broadcast_if_small
 from orderdeck.plans.star import Star
 
 TOP_N = 20
@@ -56,7 +55,7 @@ def avg_shipping_days(star: Star) -> DataFrame:
                         F.avg("DaysForShipmentScheduled").alias("AvgScheduledShippingDays"),
                         F.avg(F.col("DaysForShippingReal") - F.col("DaysForShipmentScheduled"))
                          .alias("AvgDaysOverSchedule")))
-    return (per_key.join(broadcast_if_small(star.dim_shipping), "ShippingModeKey")
+    return (per_key.join(star.dim_shipping, "ShippingModeKey")
                    .select("ShippingMode", "AvgActualShippingDays",
                            "AvgScheduledShippingDays", "AvgDaysOverSchedule")
                    .orderBy(F.desc_nulls_last("AvgActualShippingDays"), "ShippingMode"))
@@ -103,7 +102,7 @@ def profit_by_region(star: Star) -> DataFrame:
     """Totals, distinct orders and margin per market and order region."""
     regions = star.dim_region.select("RegionKey", "Market", "OrderRegion")
     out = (star.fact.select("RegionKey", "Sales", "OrderProfitPerOrder", "OrderId")
-               .join(broadcast_if_small(regions), "RegionKey")
+               .join(regions, "RegionKey")
                .groupBy("Market", "OrderRegion")
                .agg(F.sum("Sales").alias("TotalSales"),
                     F.sum("OrderProfitPerOrder").alias("TotalProfit"),

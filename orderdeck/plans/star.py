@@ -2,8 +2,8 @@
 
 ``build_star`` is lazy: it returns the seven DataFrames of a load (five
 dimensions, the fact and the rejects) as one plan over the staged lines.
-Only the small spelling lookup is materialised on the way, because its row
-count decides whether it may be broadcast. ``write_star`` stores the tables
+Only the lookups from text to keys are stored on the way, because their size
+decides how Spark joins them. ``write_star`` stores the tables
 as Parquet in a fresh folder and ``read_star`` reopens them, so reports scan
 stored columns (pruned, with pushed filters) instead of recomputing the load.
 """
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
-from orderdeck.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 from orderdeck.operators.spelling import spelling_map
 from orderdeck.plans import dimensions as D
 from orderdeck.plans.lines import ORDER_TS, SHIP_TS, prepare_lines
@@ -136,18 +135,17 @@ def parts_from_prepared(prepared: DataFrame) -> LoadParts:
     """Spelling classes and key lookups of already prepared lines.
 
     The spelling map and the region lookup are aggregates of the lines
-    (one row per distinct spelling or geography tuple); they are
-    checkpointed to the shared folder and counted before any broadcast.
+    (one row per distinct spelling or geography tuple). They are stored, so
+    Spark knows their size in bytes and broadcasts them only if that is small.
     """
-    shared_root(prepared.sparkSession)
-    mapping = spelling_map(prepared, S.CANONICAL_COLUMNS).checkpoint()
-    small = mapping.count() <= BROADCAST_ROW_LIMIT
-    members, region_lookup = D.region_members(prepared, mapping, broadcast_map=small)
+    spark = prepared.sparkSession
+    mapping = persist_table(spelling_map(prepared, S.CANONICAL_COLUMNS), fresh_location(spark, "spellings"))
+    members, region_lookup = D.region_members(prepared, mapping)
     dim_shipping, mode_lookup = D.shipping_members(mapping)
     return LoadParts(prepared=prepared, mapping=mapping, region_members=members,
-                     region_lookup=broadcast_if_small(region_lookup.checkpoint()),
+                     region_lookup=persist_table(region_lookup, fresh_location(spark, "region-lookup")),
                      dim_shipping=dim_shipping,
-                     mode_lookup=broadcast_if_small(mode_lookup))
+                     mode_lookup=mode_lookup)
 
 
 def star_from_parts(parts: LoadParts, start: dt.date = S.CALENDAR_START,
@@ -231,7 +229,7 @@ def _code_digest() -> str:
     by code that would build it differently."""
     root = Path(__file__).resolve().parent.parent
     h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+    for path in sorted(root.rglob("*.py")):
         h.update(path.relative_to(root).as_posix().encode())
         h.update(path.read_bytes())
     return h.hexdigest()[:16]
@@ -246,7 +244,9 @@ def input_signature(spark: SparkSession, paths: list[str], extra: dict) -> str:
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
             listing.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     listing.sort()
     blob = json.dumps({"files": listing, "options": extra, "code": _code_digest()}, default=str)

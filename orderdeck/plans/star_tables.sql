@@ -30,6 +30,7 @@ prepared AS (
              WHEN ShipDateKey IS NULL THEN 'ship_date'
              WHEN OrderDateKey NOT BETWEEN 20150101 AND 20180228
                   OR ShipDateKey NOT BETWEEN 20150101 AND 20180228 THEN 'calendar'
+             WHEN OrderId IS NULL THEN 'order'
         END AS Reason
     FROM keyed
 ),

@@ -22,6 +22,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def put_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    target, fs = _fs(spark, path)
+    draft, _ = _fs(spark, f"{path.rpartition('/')[0]}/.{path.rpartition('/')[2]}")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"can't write {path}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
