@@ -145,7 +145,7 @@ def parts_from_prepared(prepared: DataFrame) -> LoadParts:
     return LoadParts(prepared=prepared, mapping=mapping, region_members=members,
                      region_lookup=persist_table(region_lookup, fresh_location(spark, "region-lookup")),
                      dim_shipping=dim_shipping,
-                     mode_lookup=mode_lookup)
+                     mode_lookup=persist_table(mode_lookup, fresh_location(spark, "mode-lookup")))
 
 
 def star_from_parts(parts: LoadParts, start: dt.date = S.CALENDAR_START,
