@@ -127,8 +127,9 @@ class FactStore:
             *S.GEO_COLUMNS, "RegionKey")
         mode_lookup = (spellings.where(F.col("ColumnName") == "ShippingMode").join(modes, "Fold")
                                 .select(F.col("Spelling").alias("ShippingMode"), "ShippingModeKey"))
-        # Stored, so that Spark knows how small it is when it joins the lines.
-        region_lookup = persist_table(region_lookup, self._path(f"lookups/{uuid.uuid4().hex}"))
+        # Stored, so that Spark knows how small they are when it joins the lines.
+        region_lookup, mode_lookup = [persist_table(lookup, self._path(f"lookups/{uuid.uuid4().hex}"))
+                                      for lookup in (region_lookup, mode_lookup)]
         return fact_from_lines(valid, region_lookup, mode_lookup)
 
     def rejects(self) -> DataFrame:
