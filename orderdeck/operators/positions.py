@@ -70,17 +70,3 @@ def ntile_over(df: DataFrame, order: list[Column], buckets: int, name: str) -> D
     return (attach_totals(positioned, total)
                       .withColumn(name, equal_count_bucket(F.col("_pos"), F.col("_total"), buckets))
                       .drop("_pos", "_total"))
-
-
-def previous_row(df: DataFrame, order: list[Column], columns: list[str],
-                 prefix: str = "prev_") -> DataFrame:
-    """Attach the ``columns`` of the row just before each row in ``order``.
-
-    A lag over a global order, without a window: rows get global
-    positions and join their predecessor on ``position - 1``, an equi-join
-    on a unique key that no hot group can skew. The first row gets NULLs.
-    """
-    positioned = global_positions(df, order, "_pos")
-    prev = positioned.select((F.col("_pos") + 1).alias("_pos"),
-                             *[F.col(c).alias(prefix + c) for c in columns])
-    return positioned.join(prev, "_pos", "left").withColumnRenamed("_pos", "_position")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions.dates import date_key, parse_us_datetime
 from orderdeck.functions.text import fold_spelling, fold_text
-from orderdeck.operators.positions import equal_count_bucket, global_positions, ntile_over, previous_row
+from orderdeck.operators.positions import equal_count_bucket, global_positions, ntile_over
 
 
 def test_parse_us_datetime(spark):
@@ -62,9 +62,3 @@ def test_equal_count_bucket_sizes(spark):
     got = [r["b"] for r in df.select(equal_count_bucket(F.col("pos"), F.lit(23), 4).alias("b"))
            .orderBy("pos").collect()]
     assert got == [1] * 6 + [2] * 6 + [3] * 6 + [4] * 5
-
-
-def test_previous_row(spark):
-    df = spark.createDataFrame([(1, 10), (1, 20), (2, 5), (3, 1)], "k long, t long")
-    out = previous_row(df, [F.col("k"), F.col("t")], ["k", "t"], "p_").orderBy("_position").collect()
-    assert [(r["p_k"], r["p_t"]) for r in out] == [(None, None), (1, 10), (1, 20), (2, 5)]
