@@ -31,21 +31,25 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     an id are one document; rows without an id are one with the smallest id.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_lines", "n_dropped").withColumn("_doc", F.coalesce("doc_id", F.lit(NO_ID)))
-    split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keys = F.array_distinct(F.array_compact(F.transform(split, lambda line: _key(line, min_chars))))
-    lines = persist_table(docs.select("_doc", F.explode(keys).alias("key")).select("_doc", "key.*"), fresh_location(spark, "lines"))
+    whole = F.coalesce("text", F.lit(""))
+    split = F.split(whole, "\n", -1)
+    # Rows that share an id can hold different texts, so positions belong to both.
+    docs = docs.drop("n_lines", "n_dropped").withColumns({"_doc": F.coalesce("doc_id", F.lit(NO_ID)), "_content": F.xxhash64("text")})
+    lines = persist_table(
+        docs.select("_doc", "_content", F.posexplode(split).alias("at", "line")).select("_doc", "_content", "at", _key(F.col("line"), min_chars).alias("key"))
+            .where("key is not null").select("_doc", "_content", "at", "key.*"), fresh_location(spark, "lines"))
     # Stored, so that the join below reads two plain tables: small ones are
     # broadcast, and a line that most documents have can be split over tasks.
     common = persist_table(
         lines.groupBy("h1", "h2").agg(F.count_distinct("_doc").alias("docs"), F.max("_doc").alias("keeper"))
              .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), fresh_location(spark, "common-lines"))
     drops = (lines.join(common, ["h1", "h2"]).where("_doc != keeper")
-                  .groupBy("_doc").agg(F.collect_set(F.struct("h1", "h2")).alias("_drops")))
-    kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_drops", _key(line, min_chars)), F.lit(False)))
-    return (docs.join(drops, "_doc", "left")
+                  .groupBy("_doc", "_content").agg(F.collect_set("at").alias("_drops")))
+    # One pass over the positions, however many lines a document has and loses.
+    stay = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops"))
+    kept = F.array_join(F.transform(stay, lambda at: F.get("_lines", at)), "\n")
+    return (docs.join(drops, ["_doc", "_content"], "left")
                 .withColumn("_lines", split)
-                .withColumn("_kept", F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(kept))
-                .withColumns({"text": F.array_join("_kept", "\n"), "n_lines": F.size("_lines").cast("long"),
-                              "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long")})
-                .drop("_doc", "_drops", "_lines", "_kept"))
+                .withColumns({"text": F.when(F.col("_drops").isNull(), whole).otherwise(kept), "n_lines": F.size("_lines").cast("long"),
+                              "n_dropped": F.coalesce(F.size("_drops"), F.lit(0)).cast("long")})
+                .drop("_doc", "_content", "_drops", "_lines"))

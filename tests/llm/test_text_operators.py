@@ -93,9 +93,12 @@ def test_shards_are_even_and_stable(docs, empty):
 
 def test_common_lines(spark, docs, empty):
     notice = "All rights are reserved by whoever wrote this line."
-    extra = spark.createDataFrame([(1000 + i, f"own {i}\n  {notice.upper() if i % 2 else notice}\t\n\nshort\n") for i in range(6)], "doc_id long, text string")
+    extra = spark.createDataFrame([(1000 + i, f"own {i}\n  {notice.upper() if i % 2 else notice}\t\n\nshort\n") for i in range(6)]
+                                  + [(1000, f"{notice}\n{notice}\nsame id, other text")], "doc_id long, text string")
     everything = docs.unionByName(extra, allowMissingColumns=True).withColumn("n_lines", F.lit("clash"))
-    found = {r.doc_id: r for r in lines.drop_common_lines(everything).collect()}
+    rows = lines.drop_common_lines(everything).collect()
+    assert sorted((r.n_dropped, r.text) for r in rows if r.doc_id == 1000) == [(1, "own 0\n\nshort\n"), (2, "same id, other text")]
+    found = {r.doc_id: r for r in rows if r.n_dropped < 2}
     assert [found[1000 + i].n_dropped for i in range(6)] == [1] * 5 + [0]
     assert found[1002].text == "own 2\n\nshort\n" and found[1002].n_lines == 5 and found[1005].text.count("\n") == 4
     texts = {i: t or "" for i, t, *_ in made_up()}
