@@ -3,6 +3,13 @@ nodes and several separate pieces."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
+import pytest
+
+from orderdeck.operators import pairs
 from orderdeck.operators.components import connected_components
 from orderdeck.operators.pairs import co_occurring_pairs
 
@@ -28,3 +35,21 @@ def test_pairs_in_a_large_basket_are_counted_once(spark):
     got = {(r["ItemA"], r["ItemB"]): r["Baskets"] for r in
            co_occurring_pairs(df, "basket", "item", 2).collect()}
     assert got == {(3, 5): 3, (3, 140): 3, (5, 140): 3}
+
+
+@pytest.mark.parametrize("min_support", [1, 2, 3])
+def test_pairs_of_many_large_baskets_match_plain_counting(spark, monkeypatch, min_support):
+    monkeypatch.setattr(pairs, "CHUNK", 6)
+    rng = random.Random(4)
+    baskets = {b: rng.sample(range(40 + b), rng.choice([1, 2, 4, 6, 7, 15, 30])) for b in range(30)}
+    df = spark.createDataFrame([(b, i) for b, items in baskets.items() for i in items] + [(None, 1), (None, 2), (3, None)],
+                               "basket long, item long")
+    counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    got = {(r["ItemA"], r["ItemB"]): r["Baskets"] for r in co_occurring_pairs(df, "basket", "item", min_support).collect()}
+    assert got == {pair: n for pair, n in counts.items() if n >= min_support}
+
+
+def test_a_huge_basket_alone_yields_no_pairs(spark):
+    rows = [(1, i) for i in range(3000)] + [(10 + i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "basket long, item long")
+    assert co_occurring_pairs(df, "basket", "item", 2).count() == 0

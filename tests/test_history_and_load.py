@@ -127,6 +127,20 @@ def test_classifier_holds_up_on_later_lines(spark, sf001):
     assert accuracy >= baseline_accuracy - 0.02
 
 
+def test_classifier_finds_a_clear_signal(spark, odd):
+    # Lines made up for the test: nine in ten of one mode's lines are late, one in ten of the other's.
+    late = lambda i: (i % 2) ^ (i % 10 == i // 10 % 10)
+    fact = spark.createDataFrame(
+        [(i, 20160101 + i // 100, 1 + i % 2, 1, 1, late(i), None if i % 7 == 0 else 4) for i in range(2000)],
+        "OrderItemId long, OrderDateKey int, ShippingModeKey int, RegionKey int, ProductCardId long, IsLateDelivery int, DaysForShipmentScheduled int")
+    star = jobs.star_of(spark, odd).replace(
+        fact=fact, dim_shipping=spark.createDataFrame([(1, "Slow"), (2, "Fast")], "ShippingModeKey int, ShippingMode string"),
+        dim_region=spark.createDataFrame([(1, "Europe")], "RegionKey int, Market string"),
+        dim_product=spark.createDataFrame([(1, None)], "ProductCardId long, DepartmentName string"))
+    rows = models.late_delivery_classifier(star).collect()
+    assert len(rows) >= 300 and np.mean([r.IsLateDelivery == r.PredictedLate for r in rows]) >= 0.85
+
+
 def test_segments_cover_every_customer(spark, odd):
     star = jobs.star_of(spark, odd)
     seg = models.customer_segments(star)
