@@ -28,16 +28,23 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
-_SIDE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
+_SIDE_TAGS = frozenset("nav footer aside button menu dialog head".split())
 _SIDE_NAMES = frozenset(
-    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer form "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related replies reply search share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split())
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer form header login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup search share sharing sidebar social subscribe toolbar widget".split())
+# Texts of their own kind: what is called an article or content in them is a comment, a teaser or an advert.
+_OTHER_TEXTS = frozenset(
+    "ad ads adv advert advertisement advertising comment comments disqus promo promotion related replies reply sponsor sponsored".split())
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+# Names with these tell of a layout, a state or a topic, as has-sidebar, comments-open and category-advertising do.
+_ABOUT = frozenset("has with no without open closed category tag".split())
 _SPLIT = re.compile(r"[^a-z]+")
 
 # Weights of the classifier, in favour of content.
-MAIN, SIDE, LINKS, CLOSED, HEADING, LENGTH, BASE = 12.0, -16.0, -4.0, 1.0, 1.5, 0.8, -1.5
+MAIN, SIDE, NAMED, LINKS, CLOSED, HEADING, LENGTH, BASE = 12.0, -16.0, -6.0, -4.0, 1.0, 1.5, 0.8, -1.5
+# What the elements around a text say about it, and what that weighs.
+CONTENT, NOTHING, BESIDE, OTHER_TEXT, OUTSIDE = 1, 0, -1, -2, -3
+_AROUND = {CONTENT: MAIN, NOTHING: 0.0, BESIDE: NAMED, OTHER_TEXT: NAMED, OUTSIDE: SIDE}
 # What it costs to label two blocks differently: in sequence, and under one parent.
 NEXT, SIBLING = 1.0, 0.5
 
@@ -46,7 +53,7 @@ NEXT, SIBLING = 1.0, 0.5
 class Block:
     text: str
     parent: int  # number of the element that holds the block's own
-    side: int  # 1 inside main content, -1 inside something beside it, 0 if nothing tells
+    side: int  # what the elements around it say: CONTENT to OUTSIDE
     heading: bool
     linked: int  # characters in links
 
@@ -54,18 +61,37 @@ class Block:
 def _around(tag: str, attributes: str, side: int) -> int:
     """What an element says about the text in it, given what its parents say.
 
-    Text beside the content stays so, except in a ``main`` element.
+    Names for content and names for something beside it count against each
+    other, on one element as well as on one inside the other. Only a ``main``
+    element counts in navigation and the like, and in texts of another kind.
     """
     if tag == "main":
-        return 1
-    if side < 0 or tag in _SIDE_TAGS:
-        return -1
-    names = {n for m in _NAMES.finditer(attributes) for n in _SPLIT.split((m[1] or m[2] or m[3] or "").lower())} if attributes else set()
-    if tag not in ("html", "body") and names & _SIDE_NAMES:
-        return -1
-    if tag == "header" and side == 0:
-        return -1
-    return 1 if side or tag == "article" or tag not in ("html", "body") and names & _MAIN_NAMES else 0
+        return CONTENT
+    if side == OUTSIDE or tag in _SIDE_TAGS:
+        return OUTSIDE
+    if side == OTHER_TEXT or tag in ("html", "body"):
+        return side
+    names = [tag] if tag in ("article", "header", "form") else []
+    if attributes:
+        names += [n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    content, beside = False, NOTHING
+    for name in names:
+        words = set(_SPLIT.split(name))
+        main = not words.isdisjoint(_MAIN_NAMES)
+        if not words.isdisjoint(_ABOUT):
+            content |= main
+            continue
+        if main or side == CONTENT:
+            words.discard("header")  # the header of an article holds its headline
+        if not words.isdisjoint(_OTHER_TEXTS):
+            beside = OTHER_TEXT
+        elif not words.isdisjoint(_SIDE_NAMES):
+            beside = min(beside, BESIDE)
+        else:
+            content |= main
+    if content and beside:
+        return min(side, NOTHING)
+    return beside or min(CONTENT, side + content)
 
 
 def blocks(page: str) -> list[Block]:
@@ -127,7 +153,7 @@ def blocks(page: str) -> list[Block]:
 def evidence(block: Block) -> float:
     """The classifier: above 0 for content."""
     size = len(block.text)
-    return (BASE + (MAIN if block.side > 0 else SIDE if block.side < 0 else 0) + LINKS * min(1.0, block.linked / size)
+    return (BASE + _AROUND[block.side] + LINKS * min(1.0, block.linked / size)
             + LENGTH * min(5.0, size / 40) + CLOSED * (block.text[-1] in ".!?:;\"'»”…") + HEADING * block.heading)
 
 

@@ -65,6 +65,23 @@ def test_pages_without_semantic_elements():
     assert main_text(page) == f"{story} Short. {story}"
 
 
+LONG = "A paragraph of the story with enough words in it to be read as such, and then some more of them, so that its length alone speaks for it, whatever the name of the element around it may be."
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><article><h1>Title</h1><p>Short text</p></article></div>', "Title Short text"),
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>Short text</p></article>', "Title Short text"),
+    (f'<div class="sidebar-right"><article><h1>Title</h1><p>{LONG}</p><p>Short.</p></article></div>', f"Title {LONG} Short."),
+    (f'<form id="page"><div class="content"><p>{LONG}</p></div></form>', LONG),
+    (f'<article><p>{LONG}</p><div class="notice">{LONG}</div><p>{LONG}</p></article>', f"{LONG} {LONG} {LONG}"),
+    (f'<article><p>{LONG}</p><div class="notice"><a href="/">{LONG}</a></div><p>{LONG}</p></article>', f"{LONG} {LONG}"),
+    (f'<article><p>{LONG}</p></article><div class="post-comments"><article class="comment-content"><p>{LONG}</p></article></div>', LONG),
+    (f'<div class="sidebar"><p>{LONG}</p></div><article><p>Short text</p></article>', "Short text"),
+])
+def test_names_are_weighed_against_each_other_and_the_text(page, text):
+    assert main_text(page) == text
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(6)
     for _ in range(60):
