@@ -40,11 +40,12 @@ _MAIN_NAMES = frozenset("article content entry main post story".split())
 _ABOUT = frozenset("has with no without open closed category tag".split())
 _SPLIT = re.compile(r"[^a-z]+")
 
-# Weights of the classifier, in favour of content.
-MAIN, SIDE, NAMED, LINKS, CLOSED, HEADING, LENGTH, BASE = 12.0, -16.0, -6.0, -4.0, 1.0, 1.5, 0.8, -1.5
+# Weights of the classifier, in favour of content. What the elements say is
+# within reach of what the text and its neighbours can say against it.
+MAIN, SIDE, LINKS, CLOSED, HEADING, LENGTH, BASE = 6.0, -6.0, -4.0, 1.0, 1.5, 0.8, -1.5
 # What the elements around a text say about it, and what that weighs.
-CONTENT, NOTHING, BESIDE, OTHER_TEXT, OUTSIDE = 1, 0, -1, -2, -3
-_AROUND = {CONTENT: MAIN, NOTHING: 0.0, BESIDE: NAMED, OTHER_TEXT: NAMED, OUTSIDE: SIDE}
+CONTENT, NOTHING, BESIDE, OUTSIDE = 1, 0, -1, -2
+_AROUND = {CONTENT: MAIN, NOTHING: 0.0, BESIDE: SIDE, OUTSIDE: SIDE}
 # What it costs to label two blocks differently: in sequence, and under one parent.
 NEXT, SIBLING = 1.0, 0.5
 
@@ -69,7 +70,7 @@ def _around(tag: str, attributes: str, side: int) -> int:
         return CONTENT
     if side == OUTSIDE or tag in _SIDE_TAGS:
         return OUTSIDE
-    if side == OTHER_TEXT or tag in ("html", "body"):
+    if tag in ("html", "body"):
         return side
     names = [tag] if tag in ("article", "header", "form") else []
     if attributes:
@@ -84,7 +85,7 @@ def _around(tag: str, attributes: str, side: int) -> int:
         if main or side == CONTENT:
             words.discard("header")  # the header of an article holds its headline
         if not words.isdisjoint(_OTHER_TEXTS):
-            beside = OTHER_TEXT
+            beside = OUTSIDE
         elif not words.isdisjoint(_SIDE_NAMES):
             beside = min(beside, BESIDE)
         else:

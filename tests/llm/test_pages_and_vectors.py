@@ -82,6 +82,15 @@ def test_names_are_weighed_against_each_other_and_the_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f'<article><p>{LONG}</p><aside>{LONG}</aside><p>{LONG}</p></article>', f"{LONG} {LONG} {LONG}"),
+    (f'<article><p>{LONG}</p><aside><a href="/">{LONG}</a></aside><p>{LONG}</p></article>', f"{LONG} {LONG}"),
+    (f'<article><nav>Top</nav><p><a href="/">Share</a></p><nav>Parts</nav><p>{LONG}</p><p><a href="/">Source</a></p><p>{LONG}</p></article>', f"{LONG} Source {LONG}"),
+])
+def test_neighbours_count_inside_marked_elements(page, text):
+    assert main_text(page) == text
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(6)
     for _ in range(60):
