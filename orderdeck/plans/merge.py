@@ -1,6 +1,6 @@
 """Upserting order-line versions into a stored fact table.
 
-The store is log-structured. Each run appends the line versions of the
+The store is log-structured. Each run appends all line versions of the
 extracts it applies (already parsed and classified), and the spellings,
 regions and shipping modes they introduce, numbered after the largest existing
 key, so existing keys never change. The fact table is the newest version of
@@ -11,7 +11,9 @@ directly.
 Appending never rewrites earlier data, so a run costs time in proportion to
 the extracts it applies. All that a run writes is in partitions of its own,
 and counts only once a single marker file names the run and its extracts. A
-run that stops earlier leaves nothing that is ever read.
+run that stops earlier leaves nothing that is ever read. The marker also names
+the extracts that the run applied anew, because their rows had changed; what
+earlier runs wrote of those no longer counts.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
+from orderdeck.functions.rows import row_digest
 from orderdeck.functions.text import fold_spelling
 from orderdeck.operators.positions import global_positions
 from orderdeck.operators.totals import attach_totals
-from orderdeck.operators.versions import latest_line_versions
+from orderdeck.operators.versions import latest_line_versions, latest_per_key
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.star import fact_from_lines
 from orderdeck.sources.storage import path_exists, persist_table, put_file
@@ -40,6 +43,12 @@ _LINE_COLUMNS = [
     "DaysForShipmentScheduled", "LateDeliveryRisk", "DeliveryStatus", "Sales", "OrderItemTotal",
     "OrderProfitPerOrder", "OrderItemProfitRatio", "OrderItemDiscount", "OrderItemDiscountRate",
     "OrderItemQuantity", "OrderItemProductPrice", "SalesPerCustomer"]
+_MARKER = "run string, extracts array<string>, digests array<string>, replaces array<struct<run string, extract string>>"
+
+
+def _extract_name() -> Column:
+    """The name in the store of the extract that a row belongs to."""
+    return F.coalesce(F.unix_micros(F.col("extracted_at").cast("timestamp_ltz")).cast("string"), F.lit("none"))
 
 
 class FactStore:
@@ -54,19 +63,27 @@ class FactStore:
 
     # -- finished runs -------------------------------------------------------
     def _finished(self) -> list:
-        """A row per finished run: its name and the extracts it applied."""
+        """A row per finished run: its name, the extracts it applied with their digests, and what it replaces."""
         path = self._path("applied")
         if not path_exists(self.spark, path):
             return []
-        return self.spark.read.schema("run string, extracts array<string>").json(path).collect()
+        return self.spark.read.schema(_MARKER).json(path).collect()
 
-    def applied(self) -> set[str]:
-        """The extracts applied so far."""
-        return {extract for run in self._finished() for extract in run.extracts}
+    def applied(self) -> dict[str, str | None]:
+        """The extracts applied so far, each with the digest of its rows if that was given."""
+        runs = self._finished()
+        replaced = _replaced(runs)
+        return {extract: digest for run in runs for extract, digest in zip(run.extracts, run.digests or [None] * len(run.extracts))
+                if extract not in replaced.get(run.run, ())}
 
-    def _finish(self, run: str, extracts: list[str]) -> None:
+    def _finish(self, run: str, extracts: list[str], digests: list[str] | None) -> None:
         """Make a run count, by putting its marker file in place."""
-        put_file(self.spark, self._path(f"applied/{run}.json"), json.dumps({"run": run, "extracts": extracts}))
+        runs = self._finished()
+        replaced = _replaced(runs)
+        replaces = [{"run": old.run, "extract": extract} for old in runs
+                    for extract in sorted(set(old.extracts) & set(extracts) - replaced.get(old.run, set()))]
+        put_file(self.spark, self._path(f"applied/{run}.json"),
+                 json.dumps({"run": run, "extracts": extracts, "digests": digests, "replaces": replaces}))
 
     def _append(self, df: DataFrame, name: str, run: str) -> None:
         df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self._path(name))
@@ -80,13 +97,19 @@ class FactStore:
         return self.spark.read.parquet(path).where(F.col("run").isin(runs))
 
     # -- applying extracts ---------------------------------------------------
-    def apply(self, versions: DataFrame, extracts: list[str]) -> None:
-        """Upsert the order-line ``versions`` of ``extracts``, unless all were applied before."""
-        if set(extracts) <= self.applied():
+    def apply(self, versions: DataFrame, extracts: list[str], digests: list[str] | None = None) -> None:
+        """Upsert the order-line ``versions`` of ``extracts``, unless all were applied before.
+
+        With ``digests`` (one per extract), an extract applied with another
+        digest is applied anew, in place of what it held then.
+        """
+        done = self.applied()
+        if all(e in done and (digests is None or done[e] == digests[i]) for i, e in enumerate(extracts)):
             return
         run = f"run-{uuid.uuid4().hex}"
-        newest = latest_line_versions(versions)
-        prepared = with_date_keys(newest).withColumn("Reason", reject_reason())
+        # Older versions stay in the log: they count again if a newer one is taken back.
+        single = latest_per_key(versions, ["OrderItemId", "extracted_at"], "extracted_at")
+        prepared = with_date_keys(single).withColumn("Reason", reject_reason())
         self._append(prepared.select(*_LINE_COLUMNS), "versions", run)
         added = self.spark.read.parquet(self._path("versions")).where(F.col("run") == run)
 
@@ -107,12 +130,14 @@ class FactStore:
         of_modes = spellings.where(F.col("ColumnName") == "ShippingMode").select(F.col("Spelling").alias("ShippingMode"), "Fold")
         new = valid.select("ShippingMode").distinct().join(of_modes, "ShippingMode").select("Fold").distinct().join(modes.select("Fold"), "Fold", "left_anti")
         self._append(_number_after(new, modes, "ShippingModeKey", ["Fold"]), "modes", run)
-        self._finish(run, extracts)
+        self._finish(run, extracts, digests)
 
     # -- reading -------------------------------------------------------------
     def latest_lines(self) -> DataFrame:
         """The newest applied version of every line, parsed and classified."""
         versions = self._log("versions", "OrderItemId long, extracted_at timestamp")
+        for run, extracts in _replaced(self._finished()).items():
+            versions = versions.where((F.col("run") != run) | ~_extract_name().isin(sorted(extracts)))
         return latest_line_versions(versions).drop("run")
 
     def fact(self) -> DataFrame:
@@ -147,6 +172,15 @@ class FactStore:
         return persist_table(self.fact(), self._path(f"fact/{version}"))
 
 
+def _replaced(runs: list) -> dict[str, set[str]]:
+    """Per run, its extracts that a later run applied anew."""
+    found: dict[str, set[str]] = {}
+    for run in runs:
+        for old in run.replaces or []:
+            found.setdefault(old.run, set()).add(old.extract)
+    return found
+
+
 def _folded_tuples(lines: DataFrame, spellings: DataFrame) -> DataFrame:
     """Distinct geography tuples of ``lines`` with the fold of each part."""
     tuples = lines.select(*S.GEO_COLUMNS).distinct()
@@ -167,24 +201,26 @@ def _number_after(new: DataFrame, existing: DataFrame, key: str, order: list[str
 
 
 def merge_extracts(order_lines: DataFrame, location: str) -> DataFrame:
-    """Apply every extract of ``order_lines`` that the store at ``location`` has not applied.
+    """Apply every extract of ``order_lines`` that the store at ``location`` has not applied as it is now.
 
     An extract is the set of rows sharing one ``extracted_at``, which is also
     its name in the store: one that arrives after newer ones is still found
     and applied. All waiting extracts go into one upsert, whose result is
     that of applying them one by one in order of time, because the newest
-    version of a line always wins. Only their rows are read. Returns the
-    compacted fact.
+    version of a line always wins. An extract whose rows have changed since
+    it was applied, by their number or a digest, waits again. Extracts that
+    ``order_lines`` no longer has stay applied. Returns the compacted fact.
     """
     store = FactStore(order_lines.sparkSession, location)
     done = store.applied()
-    name = F.coalesce(F.unix_micros(F.col("extracted_at").cast("timestamp_ltz")).cast("string"), F.lit("none"))
-    found = order_lines.select("extracted_at", name.alias("name")).distinct().collect()
-    waiting = [r for r in found if r.name not in done]
+    found = (order_lines.select("extracted_at", row_digest(order_lines.columns).alias("row")).groupBy("extracted_at")
+             .agg(F.concat_ws(" ", F.count("*"), F.bit_xor("row.h1"), F.sum(F.col("row.h2").cast("decimal(20,0)"))).alias("digest"))
+             .select("extracted_at", _extract_name().alias("name"), "digest").collect())
+    waiting = sorted((r for r in found if done.get(r.name) != r.digest), key=lambda r: r.name)
     if waiting:
         at = [r.extracted_at for r in waiting if r.extracted_at is not None]
         rows = F.col("extracted_at").isin(at)
         if len(at) < len(waiting):
             rows = rows | F.col("extracted_at").isNull()
-        store.apply(order_lines.where(rows), sorted(r.name for r in waiting))
+        store.apply(order_lines.where(rows), [r.name for r in waiting], [r.digest for r in waiting])
     return store.compact()

@@ -113,6 +113,21 @@ def test_incremental_merge_survives_stops_and_late_extracts(spark, odd, monkeypa
     _same_fact(store.fact(), jobs.fact_orders(spark, odd))
 
 
+def test_changed_extracts_are_applied_again(spark, odd):
+    lines = read_order_lines(spark, odd)
+    location = _fresh(spark, "merge")
+    stamps = [r[0] for r in lines.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    # Part of every extract is there at first, with other sales.
+    merge_extracts(lines.where("OrderItemId % 3 > 0").withColumn("Sales", F.col("OrderItemId").cast(lines.schema["Sales"].dataType)), location)
+    _same_fact(merge_extracts(lines, location), jobs.fact_orders(spark, odd))
+    assert len(FactStore(spark, location).applied()) == len(stamps)
+    # Lines that newer extracts take back are again as older ones have them.
+    least = lines.groupBy("extracted_at").agg(F.min("OrderItemId").alias("least"))
+    fewer = (lines.join(least, "extracted_at").where((F.col("OrderItemId") % 3 > 0) | (F.col("OrderItemId") == F.col("least"))
+                                                     | (F.col("extracted_at") < stamps[len(stamps) // 2])).select(lines.columns))
+    _same_fact(merge_extracts(fewer, location), merge_extracts(fewer, _fresh(spark, "merge")))
+
+
 def test_classifier_holds_up_on_later_lines(spark, sf001):
     star = jobs.star_of(spark, sf001)
     scored = models.late_delivery_classifier(star)
