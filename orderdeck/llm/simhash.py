@@ -138,7 +138,7 @@ def spanning_links(codes: np.ndarray, ids: np.ndarray, home: np.ndarray, max_bit
 
 
 def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` between ids of distinct fingerprints (columns ``code``, ``id``)."""
+    """Links ``a``, ``b`` between distinct fingerprints (columns ``code``, ``id``), each a struct of ``id`` and ``code``."""
     sample = np.array([r.code for r in fingerprints.select("code").orderBy(F.xxhash64("code"), "code").limit(SAMPLE).collect()], np.int64).view(np.uint64)
     depth = max(0, int(np.ceil(np.log2(max(1, fingerprints.count()) / SHARD_ROWS))))
     trees = [_levels(sample, depth, low, high) for low, high in RANGES] if len(sample) else [[], [], []]
@@ -154,12 +154,28 @@ def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     def connect(rows: pd.DataFrame) -> pd.DataFrame:
         codes, ids = rows["code"].to_numpy(np.int64).view(np.uint64), rows["id"].to_numpy(np.int64)
-        a, b = spanning_links(codes, ids, rows["home"].to_numpy(bool), max_bits)
-        return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+        a, b = (np.array(x, np.int64) for x in spanning_links(codes, np.arange(len(codes)), rows["home"].to_numpy(bool), max_bits))
+        codes = codes.view(np.int64)
+        return pd.DataFrame({"a_id": ids[a], "a_code": codes[a], "b_id": ids[b], "b_code": codes[b]})
 
     routed = fingerprints.mapInArrow(route, "shard long, code long, id long, home boolean")
     return (meeting_tasks(routed.withColumn("spread", F.xxhash64("code")), "shard", TASK_ROWS)
-            .groupBy("shard", "part_a", "part_b").applyInPandas(connect, "a long, b long"))
+            .groupBy("shard", "part_a", "part_b").applyInPandas(connect, "a_id long, a_code long, b_id long, b_code long")
+            .select(*[F.struct(F.col(f"{x}_id").alias("id"), F.col(f"{x}_code").alias("code")).alias(x) for x in "ab"]))
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``code`` and ``first`` of every row: the smallest id of its group, with that row's fingerprint.
+
+    The fingerprint tells groups apart whose smallest ids are the same.
+    """
+    spark = docs.sparkSession
+    coded = persist_table(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("code")),
+                          fresh_location(spark, "fingerprints"))
+    distinct = persist_table(coded.where("doc_id is not null").groupBy("code").agg(F.min("doc_id").alias("id")),
+                             fresh_location(spark, "distinct-fingerprints"))
+    groups = connected_components(distinct.select(F.struct("id", "code").alias("node")), _links(distinct, max_bits))
+    return coded.join(groups.select("node.code", F.col("component").alias("first")), "code", "left").select("doc_id", "code", "first")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -172,33 +188,29 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     not read. Copies share a fingerprint and are compared once. Texts that
     are null or have no words share fingerprint 0 and are grouped. A null id
     takes the group of its fingerprint; it never names a group, so a group of
-    null ids alone has a null ``component_id``.
+    null ids alone has a null ``component_id``. Unrelated texts with the same
+    id are not linked by it, but groups may then have the same name.
     """
-    spark = docs.sparkSession
-    coded = persist_table(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("code")),
-                          fresh_location(spark, "fingerprints"))
-    distinct = persist_table(coded.where("doc_id is not null").groupBy("code").agg(F.min("doc_id").alias("id")),
-                             fresh_location(spark, "distinct-fingerprints"))
-    groups = connected_components(distinct.select("id"), _links(distinct, max_bits), "id")
-    named = distinct.join(groups, "id").select("code", F.col("component").alias("component_id"))
-    return coded.join(named, "code", "left").select("doc_id", "code", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words, max_bits).select("doc_id", "code", F.col("first.id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    All columns stay. Where that id has several rows, one of them stays;
-    documents without an id stay only if no document with an id is near.
+    All columns stay. Where that id has several rows in the group, one of them
+    stays; documents without an id stay only if no document with an id is near.
     """
-    groups = persist_table(near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits),
-                           fresh_location(docs.sparkSession, "groups"))
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    groups = persist_table(_grouped(docs, "doc_id", "text", shingle_words, max_bits), fresh_location(docs.sparkSession, "groups"))
+    is_first = (F.col("doc_id") == F.col("first.id")) & (F.col("code") == F.col("first.code"))
+    kept = (groups.where("doc_id is not null").groupBy("doc_id")
+            .agg(F.count("*").alias("_rows"), F.max(is_first).alias("_kept")).where("_kept"))
     single = docs.join(kept.where("_rows = 1").select("doc_id"), "doc_id", "left_semi")
     if not kept.where("_rows > 1").isEmpty():
-        repeated = docs.join(kept.where("_rows > 1").select("doc_id"), "doc_id", "left_semi")
-        single = single.unionByName(repeated.dropDuplicates(["doc_id"]))
-    if not groups.where("component_id is null").isEmpty():
+        repeated = docs.join(kept.where("_rows > 1").select("doc_id"), "doc_id", "left_semi").withColumn("_code", fingerprint(F.col("text"), shingle_words))
+        firsts = groups.where(is_first).select("doc_id", F.col("code").alias("_code"))
+        single = single.unionByName(repeated.join(firsts, ["doc_id", "_code"], "left_semi").dropDuplicates(["doc_id", "_code"]).drop("_code"))
+    if not groups.where("first is null").isEmpty():
         alone = docs.where("doc_id is null").withColumn("_code", fingerprint(F.col("text"), shingle_words))
-        codes = groups.where("component_id is null").select(F.col("code").alias("_code"))
+        codes = groups.where("first is null").select(F.col("code").alias("_code"))
         single = single.unionByName(alone.join(codes, "_code", "left_semi").dropDuplicates(["_code"]).drop("_code"))
     return single.select(docs.columns)

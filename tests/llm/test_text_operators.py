@@ -61,6 +61,13 @@ def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch):
     assert simhash.near_duplicate_groups(empty).count() == simhash.one_per_group(empty).count() == 0
 
 
+def test_texts_are_not_linked_by_a_shared_id(spark):
+    a, b, c = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(3))
+    rows = [(1, a), (1, b), (2, a), (3, b), (4, c), (4, a), (5, c), (1, b)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (1, b), (4, c)])
+
+
 def test_contained_items(spark, docs, empty):
     passage = "a short passage that only the test items hold, with a few more words in it"
     extra = spark.createDataFrame([(900, "river stone " * 4000 + passage.upper() + " cloud" * 50), (901, passage[:30]), (902, "tiny item"), (902, "tiny item")], "doc_id long, text string")
