@@ -6,7 +6,8 @@ by their number of shingles, and each partition has its own sketch length:
 the smallest hash values of an item, one more than the shingles it may miss.
 A document that contains the item must then hold a value of the sketch, so
 the search over the sketches loses nothing. Candidates are verified on the
-shingles themselves.
+shingles themselves. An item of fewer words than a shingle is searched for by
+runs of its own length.
 """
 
 from __future__ import annotations
@@ -51,8 +52,6 @@ class _Items:
         self.ids, self.shingles, values, owners = [], [], [], []
         for row in rows:
             words = Words(next(slices(pa.array([row.text], pa.string()))))
-            if not len(words.start):
-                continue
             hashes = np.unique(words.shingle_hashes(size)[0])
             sketch = hashes[:sketch_length(len(hashes), min_containment)]
             values.append(sketch)
@@ -68,6 +67,16 @@ class _Items:
         self.seen[self.values >> np.uint64(42)] = True
 
 
+def _by_run(rows: list, size: int, min_containment: float) -> list[tuple[int, _Items]]:
+    """Items by the number of words in their shingles: ``size``, or all words of a shorter item."""
+    runs: dict[int, list] = {}
+    for row in rows:
+        words = len(Words(next(slices(pa.array([row.text], pa.string())))).start)
+        if words:
+            runs.setdefault(min(words, size), []).append(row)
+    return [(run, _Items(part, run, min_containment)) for run, part in sorted(runs.items())]
+
+
 def _find(batch: pa.RecordBatch, items: _Items, size: int, min_containment: float) -> Iterator[tuple]:
     done = 0
     for texts in slices(batch["text"]):
@@ -96,8 +105,8 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, m
     ``containment`` (share of the item's distinct shingles that the document
     holds) and ``item_shingles``, for shares of ``min_containment`` or more.
     Words are compared with A-Z in lower case and any white space between
-    them. An item of fewer words than a shingle is one shingle, found in
-    documents that consist of it. Null and empty texts match nothing.
+    them. An item of fewer words than a shingle is one shingle, found wherever
+    its words follow each other; one common word is thus in many documents. Null and empty texts match nothing.
     Repeated documents are each reported.
 
     Items are read in blocks of bounded size, each against all documents.
@@ -111,11 +120,11 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, m
     found = None
     for block in range(blocks):
         rows = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(_Items(rows, shingle_words, min_containment))
+        sent = spark.sparkContext.broadcast(_by_run(rows, shingle_words, min_containment))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = list(_find(batch, sent.value, shingle_words, min_containment))
+                hits = [hit for run, items in sent.value for hit in _find(batch, items, run, min_containment)]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("doc_id", "item_id", "containment", "item_shingles"), hit)) for hit in hits],
                     pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("containment", pa.float64()), ("item_shingles", pa.int32())]))

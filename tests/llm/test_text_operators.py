@@ -80,6 +80,14 @@ def test_contained_items(spark, docs, empty):
     assert contamination.contained_items(empty, items).count() == contamination.contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, "before it a Tiny\nitem and more after it"), (2, "tiny other item"), (3, "item"), (4, "tiny item")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "tiny item"), (2, "and more after it"), (3, "before it a tiny item and")], "item_id long, text string")
+    found = contamination.contained_items(docs, items)
+    assert sorted((r.doc_id, r.item_id, r.containment, r.item_shingles) for r in found.collect()) == [(1, 1, 1.0, 1), (1, 2, 1.0, 1), (1, 3, 1.0, 2), (4, 1, 1.0, 1)]
+    assert sorted(r.doc_id for r in contamination.clean_documents(docs, items).collect()) == [2, 3]
+
+
 def test_sketches_never_miss():
     for shingles in range(1, 300):
         missed = shingles - int(np.ceil(0.8 * shingles - 1e-9))
