@@ -84,14 +84,14 @@ class QualityModel:
 
 
 def _hinge(rows: list[np.ndarray], values: list[np.ndarray], y: np.ndarray, cost: np.ndarray, rounds: int) -> np.ndarray:
-    """Weights (the last is the bias) of the L2-regularised squared hinge loss, by dual coordinate descent."""
+    """Weights (the last is the bias) of the L2-regularised hinge loss, by dual coordinate descent."""
     rng = np.random.default_rng(3)
     weights, dual = np.zeros((1 << BUCKET_BITS) + 1), np.zeros(len(rows))
-    square = np.array([v @ v for v in values]) + 0.5 / cost
+    square = np.array([v @ v for v in values])
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            slope = y[i] * (weights[rows[i]] @ values[i]) - 1 + dual[i] * 0.5 / cost[i]
-            new = max(0.0, dual[i] - slope / square[i])
+            slope = y[i] * (weights[rows[i]] @ values[i]) - 1
+            new = min(cost[i], max(0.0, dual[i] - slope / square[i]))
             if new != dual[i]:
                 weights[rows[i]] += (new - dual[i]) * y[i] * values[i]
                 dual[i] = new

@@ -168,3 +168,9 @@ def test_quality_is_learned(spark, empty):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[998] == scores[999]
     nothing = quality.fit_quality_model(docs, labels.limit(0))
     assert docs.select(nothing.score(F.col("text")).alias("s")).distinct().collect()[0].s == 0.5
+
+
+def test_quality_weights_minimise_the_hinge_loss():
+    # One row of value 0.5: w * w / 2 + max(0, 1 - w / 2) is least at w = 0.5.
+    weights = quality._hinge([np.array([0])], [np.array([0.5])], np.array([1.0]), np.array([1.0]), 20)
+    assert weights[0] == pytest.approx(0.5)
