@@ -14,6 +14,7 @@ from orderdeck.llm.extraction import extract_text
 from orderdeck.llm.language import LanguageModel, fit_language_model, identify_language
 from orderdeck.llm.lines import drop_common_lines
 from orderdeck.llm.mixing import plan_mix, with_copies
+from orderdeck.llm.passages import without_repeated_passages
 from orderdeck.llm.quality import fit_quality_model
 from orderdeck.llm.sharding import assign_shards
 from orderdeck.llm.simhash import near_duplicate_groups
@@ -102,3 +103,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read(spark, source_dir, "pages")
     return (pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
                  .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes removed from every document because 100 bytes or more occurred before, and a digest of what is left."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    return without_repeated_passages(docs, min_bytes=100).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
