@@ -7,33 +7,35 @@ of ranks a growing distance apart, and a position stays in the race only while
 its rank is shared, until the ranks cover ``min_bytes``. A rank is a
 fingerprint, so equal strings have equal ranks in all tasks.
 
-Three rounds are enough, because the first ranks need no sorting and few
-positions take part in it:
-
-1. Of every string of ``min_bytes``, the piece of a quarter of that length with
-   the smallest rank stands for it. One piece serves a run of neighbouring
-   strings, so a position in about forty is sorted. Equal strings choose equal
-   pieces; a run whose piece is unique is done.
-2. Runs that share their piece are ranked as a whole. If the same run came
-   before, so did all its strings.
-3. Where equal pieces have different surroundings, as at the ends of a repeated
-   passage, every string is ranked by itself: by the ranks of its two halves.
+Two rounds are enough, because ranks of short pieces need no sorting and few
+positions take part:
+
+1. Of every string of ``min_bytes``, the piece of half that length with the
+   smallest rank stands for it. One piece serves a run of neighbouring strings,
+   so about one position in 25 is sorted: by its piece, then by the whole run.
+   A run whose piece is unique is done. If the same run came before, so did all
+   its strings.
+2. Where equal pieces have different surroundings, as at the ends of a repeated
+   passage, every string is sorted by itself: by the ranks of its two halves.
+
+Sorted rows are cut into tasks anywhere, so no task gets all rows of a rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck.llm.textbatch import mix, ranges, slices, text_bytes
 from orderdeck.session import fresh_location
 from orderdeck.sources.storage import persist_table
 
-HOT = 50_000  # rows of one key that a join task may get
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)  # a 64-bit number for each byte
@@ -73,7 +75,7 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Row, piece, rank of the whole, start and end of each run of strings that share a piece."""
     raw, at = text_bytes(texts)
-    piece = max(1, min_bytes // 4)
+    piece = max(1, min_bytes // 2)
     if len(raw) < min_bytes:
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     ranks = Ranks(raw)
@@ -93,94 +95,146 @@ def _runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     return owner, least[start], ranks.of(start, end), start - at[owner], end - at[owner]
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], times: str = "times") -> DataFrame:
-    """Inner join with one ``lookup`` row per key, which says how many rows have it.
+def _in_order(rows: DataFrame, ranks: list[str]) -> DataFrame:
+    """Rows sorted by rank and then as they occur."""
+    order = [*ranks, "id", "twin", "start"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    Keys of more than ``HOT`` rows are broadcast: there is at most one for
-    every ``HOT`` rows. So no task gets all rows of such a key.
-    """
-    hot = lookup.where(F.col(times) > HOT)
-    if hot.isEmpty():
-        return rows.join(lookup, keys)
-    spread = rows.join(F.broadcast(hot), keys)
-    rest = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
-    return spread.unionByName(rest.join(lookup.where(F.col(times) <= HOT), keys))
-
-
-def _first(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Mark with ``again`` all rows of a key but the earliest; adds ``times``, how many there are."""
-    found = rows.groupBy(keys).agg(F.min("at").alias("first"), F.count("*").alias("times")).where("times > 1")
-    found = persist_table(found, fresh_location(rows.sparkSession, name))
-    return _join(rows, found, keys).withColumn("again", F.col("at") > F.col("first")).drop("first")
 
+def _ranks_of(batch: pa.RecordBatch, ranks: list[str]) -> np.ndarray:
+    return np.stack([batch[r].to_numpy() for r in ranks])
 
-def _document(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
 
+def _sift_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted runs, those that came before (``again``) and those that share no more than their piece.
 
-def repeated_strings(docs: DataFrame, min_bytes: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Where strings of ``min_bytes`` occur that started before: ``doc`` (id and hash of the text), ``start`` and ``end``.
-
-    Stretches may overlap and touch. They cover exactly the bytes of such strings.
+    The first and the last piece of a task may go on in the next one. They
+    count as shared, so their strings are looked at one by one.
     """
-    spark = docs.sparkSession
-    texts = docs.select(_document(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    held = None  # the latest run unlike the one before it: what follows tells whether its piece is shared
+    piece = whole = None
+    for batch in filter(len, batches):
+        pieces, wholes = _ranks_of(batch, ["piece", "whole"])
+        new_piece = np.append(piece is None or pieces[0] != piece, pieces[1:] != pieces[:-1])
+        new = new_piece | np.append(piece is None or wholes[0] != whole, wholes[1:] != wholes[:-1])
+        begins = np.flatnonzero(new)
+        shared = ~new_piece[begins]
+        if len(begins):
+            if held is not None and (held[1] or shared[0]):
+                yield held[0]
+            follows = np.append(shared[1:], False)
+            opened = shared | follows
+            opened[0] |= piece is None
+            last = int(begins[-1])
+            held = _sifted(batch.slice(last, 1), False), bool(opened[-1])
+            yield _sifted(batch.take(pa.array(begins[:-1][opened[:-1]])), False)
+        yield _sifted(batch.filter(pa.array(~new)), True)
+        piece, whole = pieces[-1], wholes[-1]
+    if held is not None:
+        yield held[0]
+
+
+def _sifted(rows: pa.RecordBatch, again: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(rows[c] for c in ("id", "twin", "start", "size")), pa.array(np.full(len(rows), again))], names=["id", "twin", "start", "size", "again"])
+
+
+def _sift_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted strings, those equal to the one before; also the first and last of the task, with their ranks."""
+    task, before, last = TaskContext.get().partitionId(), None, None
+    names = ["id", "twin", "start", "one", "two", "edge"]
+    edge = lambda batch, at, end: pa.RecordBatch.from_arrays([*(batch[c].slice(at, 1) for c in names[:5]), pa.array([2 * task + end], pa.int64())], names=names)
+    for batch in filter(len, batches):
+        ranks = _ranks_of(batch, ["one", "two"])
+        again = np.append(before is not None and (ranks[:, 0] == before).all(), (ranks[:, 1:] == ranks[:, :-1]).all(axis=0))
+        if before is None:
+            yield edge(batch, 0, 0)
+        rows = batch.filter(pa.array(again))
+        yield pa.RecordBatch.from_arrays([*(rows[c] for c in names[:5]), pa.nulls(len(rows), pa.int64())], names=names)
+        before, last = ranks[:, -1], batch
+    if last is not None:
+        yield edge(last, len(last) - 1, 1)
+
+
+def _twin(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """What tells different texts of one id apart; 0 if no id occurs twice."""
+    repeated = not docs.groupBy(doc_id).count().where("count > 1").isEmpty()
+    return F.xxhash64(text) if repeated else F.lit(0).cast("long")
+
+
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Where strings occur that started before: ``id``, ``twin``, ``start`` and ``size``; stretches may overlap."""
+    spark = texts.sparkSession
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in slices(batch["text"]):
                 row, piece, whole, start, end = _runs(part, min_bytes)
+                owner = pa.array(row + done)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(pa.array(row + done)), pa.array(piece.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(start), pa.array(end)],
-                    names=["doc", "piece", "whole", "start", "end"])
+                    [batch["id"].take(owner), batch["twin"].take(owner), pa.array(piece.view(np.int64)), pa.array((whole >> np.uint64(33)).astype(np.int32)),
+                     pa.array(start.astype(np.int32)), pa.array((end - start).astype(np.int32))], names=["id", "twin", "piece", "whole", "start", "size"])
                 done += len(part)
 
-    kind = "struct<id:long,text:long>"
-    found = persist_table(texts.mapInArrow(runs, f"doc {kind}, piece long, whole long, start long, end long"), fresh_location(spark, "runs"))
-    pieces = persist_table(found.groupBy("piece").agg(F.count("*").alias("times"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("times > 1")
-                                .select("piece", "times", (F.col("least") != F.col("most")).alias("open")), fresh_location(spark, "pieces"))
-    shared = persist_table(_join(found, pieces, ["piece"]).drop("times").withColumn("at", F.struct("doc", "start")), fresh_location(spark, "shared-runs"))
-    runs_again = persist_table(_first(shared, ["piece", "whole"], "whole-runs"), fresh_location(spark, "runs-again"))
-    # Only the earliest of equal runs can hold the first occurrence of a string.
-    later = runs_again.where("again").select("doc", "start", "end")
-    ends = shared.where("open").select("doc", "start", "end").join(later, ["doc", "start", "end"], "left_anti")
-    ends = ends.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    found = _in_order(texts.mapInArrow(runs, "id long, twin long, piece long, whole int, start int, size int"), ["piece", "whole"])
+    sifted = persist_table(found.mapInArrow(_sift_runs, "id long, twin long, start int, size int, again boolean"), fresh_location(spark, "runs"))
+    ends = sifted.where("not again").groupBy("id", "twin").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    ends = persist_table(ends, fresh_location(spark, "run-ends"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = min_bytes // 2
         for batch in batches:
             for i in range(len(batch)):
                 raw, _ = text_bytes(batch["text"].slice(i, 1).cast(pa.large_string()))
-                ranks, stretches = Ranks(raw), batch["runs"][i].values
-                first, last = (stretches.field(k).to_numpy() for k in (0, 1))
-                start = ranges(first, last - first - min_bytes + 1)
+                ranks, first, size = Ranks(raw), *(batch[c][i].values.to_numpy().astype(np.int64) for c in ("starts", "sizes"))
+                start = np.unique(ranges(first, size - min_bytes + 1))
                 one, two = ranks.of(start, start + half), ranks.of(start + half, start + min_bytes)
-                yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(np.full(len(start), i))), pa.array(start), pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
-                                                 names=["doc", "start", "one", "two"])
-
-    single = persist_table(texts.join(ends, "doc").mapInArrow(strings, f"doc {kind}, start long, one long, two long"), fresh_location(spark, "strings"))
-    strings_again = _first(single.withColumn("at", F.struct("doc", "start")), ["one", "two"], "string-ranks").where("again")
-    return later.unionByName(strings_again.select("doc", "start", (F.col("start") + min_bytes).alias("end")))
-
-
-def _cut(texts: pa.Array, stretches: pa.Array) -> pa.StructArray:
-    kept, removed, spans = [], [], []
-    for text, own in zip(texts, stretches):
-        raw = (text.as_py() or "").encode()
-        if own.is_valid:
-            edge = np.zeros(len(raw) + 1, np.int64)
-            np.add.at(edge, own.values.field(0).to_numpy(), 1)
-            np.add.at(edge, own.values.field(1).to_numpy(), -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-        else:
-            kept.append(raw)
-            removed.append(0)
-            spans.append(0)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+                owner = pa.array(np.full(len(start), i))
+                yield pa.RecordBatch.from_arrays([batch["id"].take(owner), batch["twin"].take(owner), pa.array(start.astype(np.int32)),
+                                                  pa.array(one.view(np.int64)), pa.array((two >> np.uint64(33)).astype(np.int32))], names=["id", "twin", "start", "one", "two"])
+
+    ends = ends.withColumnsRenamed({"id": "_id", "twin": "_twin"})
+    single = texts.join(ends, F.col("id").eqNullSafe(F.col("_id")) & (F.col("twin") == F.col("_twin"))).select("id", "twin", "text", "starts", "sizes")
+    ordered = _in_order(single.mapInArrow(strings, "id long, twin long, start int, one long, two int"), ["one", "two"])
+    again = persist_table(ordered.mapInArrow(_sift_strings, "id long, twin long, start int, one long, two int, edge long"), fresh_location(spark, "strings"))
+    # Two rows a task: the first string of one may equal the last of the task before.
+    before = Window.orderBy("edge")
+    edges = again.where("edge is not null").withColumn("same", (F.lag("one").over(before) == F.col("one")) & (F.lag("two").over(before) == F.col("two"))).where("same and edge % 2 = 0")
+    return reduce(DataFrame.unionByName, [
+        sifted.where("again").drop("again"),
+        *[rows.select("id", "twin", "start", F.lit(min_bytes).alias("size")) for rows in (again.where("edge is null"), edges)]])
+
+
+def _merged(starts: Column, sizes: Column) -> Column:
+    """Stretches without overlaps, as a list of starts and ends in turn."""
+    @F.arrow_udf("array<int>")
+    def merge(first: pa.Array, size: pa.Array) -> pa.Array:
+        found = []
+        for a, n in zip(first, size):
+            start = a.values.to_numpy()
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate((start + n.values.to_numpy())[order])
+            apart = np.append(True, start[1:] > end[:-1])
+            found.append(np.column_stack([start[apart], end[np.append(apart[1:], True)]]).ravel())
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return merge(starts, sizes)
+
+
+def _cut(text: Column, stretches: Column) -> Column:
+    """What is left of a text without its stretches, the bytes gone and the number of stretches."""
+    @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
+    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        kept, removed, spans = [], [], []
+        for text, own in zip(texts, gone):
+            raw = (text.as_py() or "").encode()
+            edges = [0, *(own.as_py() or ()), len(raw)]
+            kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            removed.append(len(raw) - len(kept[-1]))
+            spans.append(len(edges) // 2 - 1)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+
+    return cut(text, stretches)
 
 
 def without_repeated_passages(docs: DataFrame, min_bytes: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,12 +248,10 @@ def without_repeated_passages(docs: DataFrame, min_bytes: int = 100, doc_id: str
     names above are replaced; an empty table stays empty.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    stretches = repeated_strings(docs, min_bytes, doc_id, text).groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_stretches"))
-    stretches = persist_table(stretches, fresh_location(docs.sparkSession, "stretches"))
-
-    @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
-    def cut(texts: pa.Array, own: pa.Array) -> pa.Array:
-        return _cut(texts, own)
-
-    return (docs.withColumn("_doc", _document(doc_id, text)).join(stretches, "_doc", "left").withColumn("_cut", cut(F.col(text), F.col("_stretches")))
+    twin = _twin(docs, doc_id, text)
+    gone = _stretches(docs.select(F.col(doc_id).alias("id"), twin.alias("twin"), F.col(text).alias("text")), min_bytes)
+    gone = gone.groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    gone = persist_table(gone.select("_id", "_twin", _merged(F.col("starts"), F.col("sizes")).alias("_gone")), fresh_location(docs.sparkSession, "stretches"))
+    return (docs.withColumn("_text", twin).join(gone, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_twin")), "left")
+                .withColumn("_cut", _cut(F.col(text), F.col("_gone")))
                 .select(*docs.columns, "_cut.kept", F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("n_bytes"), "_cut.n_removed", "_cut.n_spans"))

@@ -23,9 +23,8 @@ def expected(rows: list[tuple], length: int) -> dict:
     return found
 
 
-@pytest.mark.parametrize("length, hot", [(7, 3), (12, 50_000), (31, 3)])
-def test_matches_all_strings_seen_before(spark, monkeypatch, length, hot):
-    monkeypatch.setattr(passages, "HOT", hot)
+@pytest.mark.parametrize("length", [7, 12, 31])
+def test_matches_all_strings_seen_before(spark, length):
     rng = random.Random(length)
     texts = ["".join(rng.choice("ab cé") for _ in range(rng.randint(0, 120))) for _ in range(40)]
     texts += [text[rng.randint(0, 20):] + rng.choice("xyz") + texts[i * 7 % 40][5:60] for i, text in enumerate(texts)]
