@@ -36,6 +36,7 @@ from orderdeck.llm.textbatch import mix, ranges, slices, text_bytes
 from orderdeck.session import fresh_location
 from orderdeck.sources.storage import persist_table
 
+SLICE_BYTES = 50_000  # so that the numbers of a slice stay in the processor's cache
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)  # a 64-bit number for each byte
@@ -168,7 +169,7 @@ def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], SLICE_BYTES):
                 row, piece, whole, start, end = _runs(part, min_bytes)
                 owner = pa.array(row + done)
                 yield pa.RecordBatch.from_arrays(
