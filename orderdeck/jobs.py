@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderdeck.plans import audits, dashboard, extracts, history, purchasing, reports
+from orderdeck.plans import audits, backlog, customers, dashboard, events, extracts, history, purchasing, reports
 from orderdeck.plans.star import LoadParts, Star, parts_from_prepared, stored_lines, stored_star
-from orderdeck.sources.tables import (read_line_logistics, read_order_lines,
+from orderdeck.session import fresh_location
+from orderdeck.sources.tables import (read_events, read_line_logistics, read_order_lines,
                                       read_stock_levels, read_supply_partners)
 
 
@@ -324,7 +325,6 @@ def csv_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse from the uploaded CSV lines alone; the loaded fact with its members' names."""
     from orderdeck.plans.load import current_version, load_warehouse as load
     from orderdeck.plans.star import read_star
-    from orderdeck.session import fresh_location
     from orderdeck.sources.csv_lines import newest_staged_lines
     location = fresh_location(spark, "csv_warehouse")
     load(newest_staged_lines(csv_ingest(spark, source_dir)), location)
@@ -375,6 +375,52 @@ def product_bundle_components(spark: SparkSession, source_dir: str) -> DataFrame
     return baskets.product_bundle_components(star_of(spark, source_dir))
 
 
+def product_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import baskets
+    return baskets.product_itemsets(star_of(spark, source_dir))
+
+
+def product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderdeck.plans import baskets
+    return baskets.product_rank(star_of(spark, source_dir))
+
+
+# --- backlog, customers and events ------------------------------------------------
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored calendar, with the order and ship dates it lacks stored beside it."""
+    from orderdeck.plans.load import write_calendar
+    return write_calendar(read_order_lines(spark, source_dir), fresh_location(spark, "calendar"))
+
+
+def status_when_booked(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backlog.status_when_booked(read_order_lines(spark, source_dir), read_line_logistics(spark, source_dir))
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backlog.open_orders_by_day(star_of(spark, source_dir))
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.time_to_next_order(star_of(spark, source_dir))
+
+
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rolling_active_customers(star_of(spark, source_dir))
+
+
+def similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.similar_customers(star_of(spark, source_dir).dim_customer)
+
+
+def event_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.event_sessions(read_events(spark, source_dir))
+
+
+def event_funnels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.event_funnels(read_events(spark, source_dir))
+
+
 # --- models --------------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,6 +105,10 @@ SUPPLY_PARTNERS_SCHEMA = _struct([
 ORDER_CSV_SCHEMA = _struct([
     ("extract_file", _TEXT), ("line_no", _LONG), ("raw", T.BinaryType()),
 ])
+EVENTS_SCHEMA = _struct([
+    ("event_id", _LONG), ("ts", T.TimestampType()), ("user_id", _LONG),
+    ("event_type", _TEXT), ("value", T.DoubleType()), ("props", _TEXT),
+])
 
 # Declared widths (characters) of the staging text columns; any text column
 # not listed is 100 wide.

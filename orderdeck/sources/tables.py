@@ -19,6 +19,7 @@ _TABLES = {
     "line_logistics": S.LINE_LOGISTICS_SCHEMA,
     "stock_levels": S.STOCK_LEVELS_SCHEMA,
     "supply_partners": S.SUPPLY_PARTNERS_SCHEMA,
+    "events": S.EVENTS_SCHEMA,
 }
 
 
@@ -49,3 +50,7 @@ def read_supply_partners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_order_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_csv")
+
+
+def read_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "events")

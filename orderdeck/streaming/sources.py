@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderdeck import schema as S
 
 
+def _landed(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int) -> DataFrame:
+    return (spark.readStream.schema(schema)
+                 .option("maxFilesPerTrigger", files_per_trigger)
+                 .option("latestFirst", "false")
+                 .option("recursiveFileLookup", "true")
+                 .parquet(folder))
+
+
 def order_line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Order lines from Parquet extract files landing in ``folder``.
 
@@ -14,11 +23,12 @@ def order_line_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     micro-batch, from the folder and those in it; the schema is declared,
     never inferred.
     """
-    return (spark.readStream.schema(S.ORDER_LINES_SCHEMA)
-                 .option("maxFilesPerTrigger", files_per_trigger)
-                 .option("latestFirst", "false")
-                 .option("recursiveFileLookup", "true")
-                 .parquet(folder))
+    return _landed(spark, folder, S.ORDER_LINES_SCHEMA, files_per_trigger)
+
+
+def freight_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Freight records from Parquet files landing in ``folder``, like :func:`order_line_stream`."""
+    return _landed(spark, folder, S.LINE_LOGISTICS_SCHEMA, files_per_trigger)
 
 
 def run_until_drained(query) -> None:

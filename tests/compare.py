@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines", "line_logistics", "stock_levels", "supply_partners", "order_csv"]
+TABLES = ["order_lines", "line_logistics", "stock_levels", "supply_partners", "order_csv", "events"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
