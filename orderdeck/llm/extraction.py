@@ -40,9 +40,11 @@ _MAIN_NAMES = frozenset("article content entry main post story".split())
 _ABOUT = frozenset("has with no without open closed category tag".split())
 _SPLIT = re.compile(r"[^a-z]+")
 
-# Weights of the classifier, in favour of content. What the elements say is
-# within reach of what the text and its neighbours can say against it.
-MAIN, SIDE, LINKS, CLOSED, HEADING, LENGTH, BASE = 6.0, -6.0, -4.0, 1.0, 1.5, 0.8, -1.5
+# Weights of the classifier, in favour of content. A text's length, form and
+# neighbours together add up to 8 at most: they decide where elements say
+# nothing or contradict each other, but can't bring back what stands in an
+# advert, a menu or the like.
+MAIN, SIDE, LINKS, CLOSED, HEADING, LENGTH, BASE = 6.0, -9.0, -4.0, 1.0, 1.5, 0.8, -1.5
 # What the elements around a text say about it, and what that weighs.
 CONTENT, NOTHING, BESIDE, OUTSIDE = 1, 0, -1, -2
 _AROUND = {CONTENT: MAIN, NOTHING: 0.0, BESIDE: SIDE, OUTSIDE: SIDE}

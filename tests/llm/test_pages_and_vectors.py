@@ -73,7 +73,7 @@ LONG = "A paragraph of the story with enough words in it to be read as such, and
     ('<article><header class="entry-header"><h1>Title</h1></header><p>Short text</p></article>', "Title Short text"),
     (f'<div class="sidebar-right"><article><h1>Title</h1><p>{LONG}</p><p>Short.</p></article></div>', f"Title {LONG} Short."),
     (f'<form id="page"><div class="content"><p>{LONG}</p></div></form>', LONG),
-    (f'<article><p>{LONG}</p><div class="notice">{LONG}</div><p>{LONG}</p></article>', f"{LONG} {LONG} {LONG}"),
+    (f'<article><p>{LONG}</p><div class="notice">{LONG}</div><p>{LONG}</p></article>', f"{LONG} {LONG}"),
     (f'<article><p>{LONG}</p><div class="notice"><a href="/">{LONG}</a></div><p>{LONG}</p></article>', f"{LONG} {LONG}"),
     (f'<article><p>{LONG}</p></article><div class="post-comments"><article class="comment-content"><p>{LONG}</p></article></div>', LONG),
     (f'<div class="sidebar"><p>{LONG}</p></div><article><p>Short text</p></article>', "Short text"),
@@ -83,7 +83,7 @@ def test_names_are_weighed_against_each_other_and_the_text(page, text):
 
 
 @pytest.mark.parametrize("page, text", [
-    (f'<article><p>{LONG}</p><aside>{LONG}</aside><p>{LONG}</p></article>', f"{LONG} {LONG} {LONG}"),
+    (f'<article><p>{LONG}</p><aside>{LONG}</aside><p>{LONG}</p></article>', f"{LONG} {LONG}"),
     (f'<article><p>{LONG}</p><aside><a href="/">{LONG}</a></aside><p>{LONG}</p></article>', f"{LONG} {LONG}"),
     (f'<article><nav>Top</nav><p><a href="/">Share</a></p><nav>Parts</nav><p>{LONG}</p><p><a href="/">Source</a></p><p>{LONG}</p></article>', f"{LONG} Source {LONG}"),
 ])
@@ -91,6 +91,14 @@ def test_neighbours_count_inside_marked_elements(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("side", ["nav", "footer", "aside", "form", "menu", *[f'div class="{name}"' for name in (
+    "ad", "notice", "sidebar", "comments", "cookie-notice", "popup", "newsletter", "related-posts")]])
+def test_long_side_texts_stay_out_of_an_article(side):
+    inside = f"<{side}><h2>{LONG}</h2><p>{LONG}</p></{side.split()[0]}>"
+    assert main_text(f"<article><p>Before.</p>{inside}<p>After.</p></article>") == "Before. After."
+    assert main_text(f"<div class='content'><p>{LONG}</p>{inside}<p>{LONG}</p></div>{inside}") == f"{LONG} {LONG}"
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(6)
     for _ in range(60):
