@@ -124,6 +124,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), epochs: int = 3, share: float = 1.0, seed: int = 11) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, with its columns."""
-    taken = with_copies(docs, plan_mix(docs, weights, epochs, share, seed), seed)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """The mix itself: each row of ``docs`` as often as it is taken, with all its columns unchanged."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    taken = with_copies(rows, plan_mix(docs, weights, epochs, share, seed), seed)
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -67,25 +67,32 @@ def walk_ring(counts: dict[int, int], shards: int, slack: float) -> list[tuple[i
     return places
 
 
-def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, doc_id: str = "doc_id") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, doc_id: str = "doc_id", copies_apart: bool = False) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps) to every row.
 
     The place on the ring comes from the id alone. Rows that share an id, or
     have none, share a cell; within it, order follows the id and then all
-    columns, so equal rows may swap slots. Existing columns named ``shard`` or
+    columns, so equal rows may swap slots. With ``copies_apart``, equal rows are
+    numbered and each number has a place of its own, so that a reader doesn't
+    meet the same document twice in a row. Existing columns named ``shard`` or
     ``slot`` are replaced. An empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
-    position = F.xxhash64(doc_id)
+    columns, position = docs.columns, F.xxhash64(doc_id)
+    if copies_apart:
+        equal = Window.partitionBy(doc_id, F.xxhash64(*columns)).orderBy(doc_id)
+        docs = docs.withColumn("_copy", F.row_number().over(equal))
+        # The first copy stays where the document alone would be.
+        position = F.when(F.col("_copy") == 1, position).otherwise(F.xxhash64(doc_id, "_copy"))
     cell = F.shiftrightunsigned(position, 64 - CELL_BITS)
     counts = {r.cell: r["count"] for r in docs.select(cell.alias("cell")).groupBy("cell").count().collect()}
     places = docs.sparkSession.createDataFrame(
         walk_ring(counts, shards, slack), "_cell long, _first long, _last long, shard int, _slot long")
-    in_cell = Window.partitionBy("_cell").orderBy("_position", doc_id, F.xxhash64(*docs.columns))
+    in_cell = Window.partitionBy("_cell").orderBy("_position", doc_id, F.xxhash64(*columns))
     ranked = (docs.withColumns({"_position": position, "_cell": cell})
                   .withColumn("_rank", F.row_number().over(in_cell) - 1))
     # Broadcast: a row per cell and cut, 2**CELL_BITS plus a few hundred.
     return (ranked.join(F.broadcast(places), ["_cell"])
                   .where("_rank between _first and _last")
                   .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-                  .select(*docs.columns, "shard", "slot"))
+                  .select(*columns, "shard", "slot"))
