@@ -2,13 +2,17 @@
 
 Each stage takes the documents that the one before it kept and returns those
 it keeps itself, with the same columns; the last one adds where each goes.
-``run`` stores the result of every stage in the shared folder, so a lost
+Columns that a stage doesn't know stay as they are, whatever their names; those
+named ``shard`` and ``slot`` are replaced by the last stage. Null and empty texts
+have no language and go at the first stage, rows repeated in full at the second.
+An empty table stays empty. ``run`` stores the result of every stage in the shared folder, so a lost
 executor or a stopped run costs one stage at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderdeck.llm import queries
 from orderdeck.llm.contamination import clean_documents
@@ -22,8 +26,8 @@ from orderdeck.sources.storage import persist_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: no letters, or no language likely enough."""
-    found = identify_language(docs, queries.language_model(spark, sf_dir))
-    return found.where("not rejected").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return identify_language(rows, queries.language_model(spark, sf_dir)).where("not rejected").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard and a slot in it."""
-    return assign_shards(docs, queries.SHARDS)
+    """Give every document a shard and a slot in it; copies of a document go to different places."""
+    return assign_shards(docs, queries.SHARDS, copies_apart=True)
 
 
 STAGES = [
