@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderdeck.llm.textbatch import Words, mix, slices
 
 BUCKET_BITS = 15
+SLICE_BYTES, SLICE_TEXTS = 500_000, 200  # looked at in one go: each text takes 2 ** BUCKET_BITS bytes of memory
 SHAPE_RUNS = 3
 _CODES = np.arange(256)
 _UPPER = (_CODES >= 65) & (_CODES <= 90)
@@ -74,7 +75,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             margins = [np.zeros(0)]
-            for part in slices(texts, 500_000):
+            for part in slices(texts, SLICE_BYTES, SLICE_TEXTS):
                 row, bucket = _ngrams(part)
                 size = np.maximum(np.bincount(row, minlength=len(part)), 1)
                 margins.append(np.bincount(row, self.weights[bucket], len(part)) / np.sqrt(size) + self.bias)
@@ -143,7 +144,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000)
     @F.arrow_udf("binary")
     def ngrams(texts: pa.Array) -> pa.Array:
         found = []
-        for part in slices(texts, 500_000):
+        for part in slices(texts, SLICE_BYTES, SLICE_TEXTS):
             row, bucket = _ngrams(part)
             found += [own.tobytes() for own in np.split(bucket.astype("<u2"), np.searchsorted(row, np.arange(1, len(part))))]
         return pa.array(found, pa.binary())

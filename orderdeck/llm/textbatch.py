@@ -31,14 +31,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """``texts`` in order, in slices of about ``most`` bytes; a null counts as empty."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of about ``most`` bytes and up to ``rows`` texts; a null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(texts):
         done = size[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(size, done + most, "right")))
+        last = min(last, first + rows) if rows else last
         yield texts.slice(first, last - first)
         first = last
 

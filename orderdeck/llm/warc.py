@@ -147,6 +147,8 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha1("payload"))
     copies = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
                   .agg(F.max("page_id").alias("newest"), F.count("*").alias("rows")).where("rows > 1").select("digest", "newest"))
+    # Stored, so that Spark knows its size: while it is small, payloads stay where they are.
+    copies = persist_table(copies, fresh_location(spark, "repeated-payloads"))
     rows = rows.join(copies, "digest", "left").select("page_id", "url", "payload", F.expr("if(page_id <=> newest, null, newest)").alias("refers_to"))
     files, local = FileSystem.from_uri(folder)
     files.create_dir(local, recursive=True)
