@@ -332,6 +332,20 @@ def csv_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.named_fact(star)
 
 
+def load_versioned_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse with versioned customers and products; the lines with the attributes valid when ordered."""
+    from orderdeck.plans import versioned
+    return versioned.load_versioned_warehouse(read_order_lines(spark, source_dir), fresh_location(spark, "versioned_warehouse"))
+
+
+def withdraw_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse and take its largest extract back out; what changed for the lines of that extract."""
+    from orderdeck.plans import load
+    lines, location = read_order_lines(spark, source_dir), fresh_location(spark, "withdrawals")
+    load.load_warehouse(lines, location)
+    return load.withdraw_extract(lines, location, load.largest_extract(lines))
+
+
 # --- restatements, extract audits and purchases ------------------------------------
 
 def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:

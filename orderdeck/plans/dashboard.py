@@ -16,6 +16,7 @@ from orderdeck.functions.dates import (key_month, key_to_date, key_year, key_yea
                                        month_label)
 from orderdeck.functions.ratios import percent, ratio
 from orderdeck.functions.text import fold_spelling, fold_text
+from orderdeck.operators.spread import join_spread
 from orderdeck.operators.totals import attach_totals
 from orderdeck.operators.versions import latest_per_key
 from orderdeck.plans.reports import MONEY_SUM, monthly_totals
@@ -263,16 +264,19 @@ def inventory_distribution(star: Star, stock: DataFrame) -> DataFrame:
 
 
 def order_details(star: Star) -> DataFrame:
-    """Each fact line with customer, product, geography, mode and both dates."""
+    """Each fact line with customer, product, geography, mode and both dates.
+
+    A customer with a large share of all lines stays spread over tasks, also
+    when there are too many customers to broadcast.
+    """
     customers = star.dim_customer.select("CustomerId", "CustomerFname", "CustomerLname",
                                          "CustomerSegment")
     products = star.dim_product.select("ProductCardId", "ProductName", "CategoryName",
                                        "DepartmentName")
     f = star.fact
-    joined = (f.join(products, "ProductCardId")
-               .join(star.dim_region, "RegionKey")
-               .join(star.dim_shipping, "ShippingModeKey")
-               .join(customers, "CustomerId"))
+    joined = join_spread(f.join(products, "ProductCardId")
+                          .join(star.dim_region, "RegionKey")
+                          .join(star.dim_shipping, "ShippingModeKey"), customers, ["CustomerId"])
     return joined.select(
         "OrderItemId", "OrderId", key_to_date("OrderDateKey").alias("OrderDate"),
         key_to_date("ShipDateKey").alias("ShipDate"), "CustomerId", "CustomerFname",
