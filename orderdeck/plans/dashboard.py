@@ -160,16 +160,12 @@ def slice_star(star: Star, **equals) -> Star:
     CustomerSegment="Corporate")``.
 
     Each filter selects members of its dimension, and the fact keeps its
-    lines with a semi-join on the dimension key (broadcast when the member
-    set is proven small). Reports run unchanged on the sliced star.
+    lines with a semi-join on the dimension key. Reports run unchanged on the sliced star.
     """
     fact = star.fact
     for column, value in equals.items():
         dim, key = _dimension_of(star, column)
-        members = _matching_members(dim, key, column, value)
-        if key in ("RegionKey", "ShippingModeKey"):
-            members = members
-        fact = fact.join(members, key, "left_semi")
+        fact = fact.join(_matching_members(dim, key, column, value), key, "left_semi")
     return star.replace(fact=fact)
 
 
