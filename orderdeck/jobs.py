@@ -312,12 +312,10 @@ def fact_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The uploaded CSV lines as typed staging rows; each run has a folder of its own, so earlier results stay readable."""
     from orderdeck.sources.csv_lines import ingest_csv_lines
-    from orderdeck.sources.tables import read_order_csv, table_path
-    from orderdeck.plans.star import input_signature
-    from orderdeck.session import shared_root
-    sig = input_signature(spark, [table_path(source_dir, "order_csv")], {})
-    base = f"{shared_root(spark)}/orderdeck/csv_ingest/{sig}"
+    from orderdeck.sources.tables import read_order_csv
+    base = fresh_location(spark, "csv_ingest")
     return ingest_csv_lines(read_order_csv(spark, source_dir), f"{base}/staging", f"{base}/quarantine")
 
 
