@@ -455,10 +455,11 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after all extracts of ``source_dir``; only those that are new since the last run are applied."""
     from hashlib import sha256
-    from orderdeck.plans.merge import merge_extracts
+    from orderdeck.plans.merge import merge_extract_files
     from orderdeck.session import shared_root
-    store = f"{shared_root(spark)}/orderdeck/fact_merge/{sha256(source_dir.rstrip('/').encode()).hexdigest()[:24]}"
-    return merge_extracts(read_order_lines(spark, source_dir), store)
+    from orderdeck.sources.tables import table_path
+    store = f"{shared_root(spark)}/orderdeck/fact_by_year/{sha256(source_dir.rstrip('/').encode()).hexdigest()[:24]}"
+    return merge_extract_files(spark, table_path(source_dir, "order_lines"), store)
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,9 +67,12 @@ class Star:
 def fact_from_lines(valid: DataFrame, region_lookup: DataFrame,
                     mode_lookup: DataFrame) -> DataFrame:
     """Fact rows of loadable lines: surrogate keys resolved, measures copied."""
-    joined = (valid.join(region_lookup, S.GEO_COLUMNS)
-                   .join(mode_lookup, "ShippingMode"))
-    return joined.select(
+    return fact_rows(valid.join(region_lookup, S.GEO_COLUMNS).join(mode_lookup, "ShippingMode"))
+
+
+def fact_rows(keyed: DataFrame, *also: str) -> DataFrame:
+    """The fact's columns of lines that have their surrogate keys, and the columns ``also``."""
+    return keyed.select(
         "OrderItemId", "OrderId", "OrderDateKey", "ShipDateKey", "CustomerId",
         "ProductCardId", "RegionKey", "ShippingModeKey", "OrderStatus",
         F.col("Type").alias("PaymentType"),
@@ -78,7 +81,7 @@ def fact_from_lines(valid: DataFrame, region_lookup: DataFrame,
         F.col("LateDeliveryRisk").alias("IsLateDelivery"),
         "DeliveryStatus", "Sales", "OrderItemTotal", "OrderProfitPerOrder",
         "OrderItemProfitRatio", "OrderItemDiscount", "OrderItemDiscountRate",
-        "OrderItemQuantity", "OrderItemProductPrice", "SalesPerCustomer",
+        "OrderItemQuantity", "OrderItemProductPrice", "SalesPerCustomer", *also,
     )
 
 

@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``, by one listing; none if it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def move_into_place(spark: SparkSession, built: str, target: str) -> bool:
     """Rename a finished folder to ``target``; False if ``target`` already exists."""
     src, _ = _fs(spark, built)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderdeck import schema as S
 
@@ -27,6 +28,15 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+FILE_COLUMNS = ["file_path", "file_size", "file_modification_time"]
+
+
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of the table at ``path`` with their sizes and times of change, without opening any."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select(*[F.col(f"_metadata.{c}") for c in FILE_COLUMNS]))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw input ``name`` from ``source_dir`` with its declared schema."""
     return spark.read.schema(_TABLES[name]).parquet(table_path(source_dir, name))

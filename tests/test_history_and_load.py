@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from orderdeck import jobs
 from orderdeck import schema as S
 from orderdeck.plans import models
-from orderdeck.plans.lines import ORDER_TS, prepare_lines
+from orderdeck.plans.lines import ORDER_TS, prepare_lines, reject_reason, with_date_keys
 from orderdeck.plans.load import fact_partitioned_write, load_warehouse, publish_reports
-from orderdeck.plans.merge import FactStore, merge_extracts
+from orderdeck.plans.merge import FactStore, merge_extract_files, merge_extracts
 from orderdeck.sources.tables import read_order_lines
 
 
@@ -201,3 +201,43 @@ def test_slice_star_by_any_attribute(spark, odd):
     products = star.dim_product.where(F.lower("DepartmentName") == "footwear").select("ProductCardId")
     want = star.fact.join(modes, "ShippingModeKey", "left_semi").join(products, "ProductCardId", "left_semi")
     assert sliced.fact.count() == want.count() > 0
+
+
+def test_a_merge_reads_new_files_and_writes_touched_years(spark, odd):
+    folder, location = _fresh(spark, "landing"), _fresh(spark, "merge")
+    lines = read_order_lines(spark, odd).where("extracted_at IS NOT NULL")
+    last = lines.agg(F.max("extracted_at")).first()[0]
+    lines.where(F.col("extracted_at") != last).repartitionByRange(12, "extracted_at").write.parquet(folder)
+    merge_extract_files(spark, folder, location)
+    store = FactStore(spark, location)
+    files, years = store.known_files().select("file_path").distinct().count(), store._stored()[1]
+    assert len(years) > 2 and files > 10
+    # Nothing new: nothing is read or written.
+    merge_extract_files(spark, folder, location)
+    assert store.known_files().select("file_path").distinct().count() == files and store._stored()[1] == years
+
+    lines.where(F.col("extracted_at") == last).coalesce(1).write.mode("append").parquet(folder)
+    merged = merge_extract_files(spark, folder, location)
+    assert store.known_files().select("file_path").distinct().count() == files + 1
+    _same_fact(merged, merge_extracts(lines, _fresh(spark, "merge")))
+    _same_fact(merged, store.fact())
+    kept = {year for year, place in store._stored()[1].items() if years.get(year) == place}
+    assert "2015" in kept and "2018" not in kept
+    assert merged.count() + store.rejects().count() == lines.select("OrderItemId").distinct().count()
+
+
+def test_a_line_that_changes_its_year_is_kept_once(spark, odd):
+    location = _fresh(spark, "merge")
+    line = read_order_lines(spark, odd)
+    loads = with_date_keys(line).where(reject_reason().isNull() & F.col("OrderDateKey").between(20160101, 20161231))
+    first = spark.createDataFrame(loads.select(line.columns).dropDuplicates(["OrderItemId"]).orderBy("OrderItemId").limit(5).collect(), line.schema).coalesce(1)
+    later = first.limit(2).withColumn("OrderDate", F.lit("3/4/2017 5:06")).withColumn("extracted_at", F.expr("extracted_at + interval 700 days"))
+    broken = first.limit(1).withColumn("OrderDate", F.lit("n/a")).withColumn("extracted_at", F.expr("extracted_at + interval 800 days"))
+    grown = first
+    for newer in (later, broken):
+        merge_extracts(grown, location)
+        grown = grown.unionByName(newer)
+    merged = merge_extracts(grown, location)
+    _same_fact(merged, merge_extracts(grown, _fresh(spark, "merge")))
+    assert merged.count() == first.select("OrderItemId").distinct().count() - 1
+    assert FactStore(spark, location).rejects().count() == 1
