@@ -2,24 +2,28 @@
 
 When a newer version of a line arrives, what the old one added to its month
 is taken back and the new one is added. Totals are kept per order, as an
-order counts once in a month however many lines it has; a micro-batch reads
-and writes only those of the months it touches. Months keep counting lines
-that arrive long after their order.
+order counts once in a month however many lines it has. A month's orders lie
+in parts, by ranges of their ids, and a micro-batch reads and writes only the
+parts it touches. Months keep counting lines that arrive long after their order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck.functions.dates import key_month, month_label
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.reports import MONEY_SUM
-from orderdeck.sources.storage import path_exists, persist_table
+from orderdeck.sources.storage import folder_names, path_exists, persist_table
 from orderdeck.streaming.line_state import changed_lines
 
 _SUMS = ["Lines", "Sales", "SalesValues", "Profit", "ProfitValues"]
-_MONTHS = f"OrderMonth int, TotalSales {MONEY_SUM}, TotalProfit {MONEY_SUM}, OrderCount long, orders_in int"
+_PART = ["OrderMonth", "Part"]
+_ORDERS = f"OrderId long, Lines long, Sales {MONEY_SUM}, SalesValues long, Profit {MONEY_SUM}, ProfitValues long, OrderMonth int, Part long"
+_PARTS = (f"OrderMonth int, Part long, Sales {MONEY_SUM}, SalesValues long, Profit {MONEY_SUM}, ProfitValues long, "
+          "Orders long, orders_in int")
+ORDERS_PER_PART = 1_000_000  # order ids in one part; some 40 MB at most
 
 
 def month_changes(lines: DataFrame) -> DataFrame:
@@ -43,58 +47,58 @@ def month_changes(lines: DataFrame) -> DataFrame:
                    .where(F.col("OrderMonth").isNotNull()))
 
 
-def _per_order(rows: DataFrame) -> DataFrame:
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM if c in ("Sales", "Profit") else "long").alias(c) for c in _SUMS]
-    return rows.groupBy("OrderMonth", "OrderId").agg(*sums)
+def _per_order(rows: DataFrame, ids: int) -> DataFrame:
+    return (rows.groupBy("OrderMonth", "OrderId").agg(*[_total(c) for c in _SUMS])
+                .withColumn("Part", F.floor(F.col("OrderId") / ids)))
 
 
-def start_month_totals(lines: DataFrame, location: str, checkpoint: str):
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).cast(MONEY_SUM if name in ("Sales", "Profit") else "long").alias(name)
+
+
+def start_month_totals(lines: DataFrame, location: str, checkpoint: str, part_ids: int = ORDERS_PER_PART):
     """Keep the totals under ``location`` current with ``lines``.
 
-    Batch ``n`` writes ``changes``, ``orders`` (the months it touched) and
-    ``months`` (all months, each naming the batch that holds its orders).
+    Batch ``n`` writes ``changes``, ``orders`` (the parts it touched) and
+    ``parts`` (the totals of all parts, each naming the batch that holds its
+    orders). ``part_ids`` order ids make a part; it must not change later.
     """
     spark = lines.sparkSession
 
     def fold_in(batch: DataFrame, number: int) -> None:
-        changes = persist_table(_per_order(batch), f"{location}/changes/batch={number}")
-        touched = [r.OrderMonth for r in changes.select("OrderMonth").distinct().collect()]  # a few months
-        months = _months(spark, location, number - 1)
+        changes = persist_table(_per_order(batch, part_ids), f"{location}/changes/batch={number}")
+        touched = changes.select(_PART).distinct()
+        parts = _parts(spark, location, number - 1)
+        held = [f"{location}/orders/batch={r.orders_in}/OrderMonth={r.OrderMonth}/Part={r.Part}"
+                for r in parts.join(touched, _PART).collect()]
         rows = changes
-        for held in months.where(F.col("OrderMonth").isin(touched)).groupBy("orders_in").agg(F.collect_list("OrderMonth").alias("months")).collect():
-            stored = spark.read.parquet(f"{location}/orders/batch={held.orders_in}")
-            rows = rows.unionByName(stored.where(F.col("OrderMonth").isin(held.months)).select(changes.columns))
-        orders = _per_order(rows).where("Lines != 0")
-        orders.write.mode("overwrite").partitionBy("OrderMonth").parquet(f"{location}/orders/batch={number}")
-        if touched and orders_exist(number):
-            fresh = spark.read.parquet(f"{location}/orders/batch={number}").groupBy("OrderMonth").agg(
-                F.when(F.sum("SalesValues") > 0, F.sum("Sales")).cast(MONEY_SUM).alias("TotalSales"),
-                F.when(F.sum("ProfitValues") > 0, F.sum("Profit")).cast(MONEY_SUM).alias("TotalProfit"),
-                F.count("OrderId").alias("OrderCount"), F.lit(number).alias("orders_in"))
-        else:
-            fresh = spark.createDataFrame([], _MONTHS)
-        kept = months.where(~F.col("OrderMonth").isin(touched))
-        kept.unionByName(fresh).coalesce(1).write.mode("overwrite").parquet(f"{location}/months/batch={number}")
-
-    def orders_exist(number: int) -> bool:
-        """Whether the batch left any order in the months it touched."""
-        return bool(spark.read.schema("OrderId long").option("recursiveFileLookup", "true")
-                         .parquet(f"{location}/orders/batch={number}").take(1))
+        if held:
+            rows = rows.unionByName(spark.read.schema(_ORDERS).option("basePath", f"{location}/orders").parquet(*held).select(changes.columns))
+        place = f"{location}/orders/batch={number}"
+        (_per_order(rows, part_ids).where("Lines != 0").hint("rebalance", *_PART)
+             .write.mode("overwrite").partitionBy(_PART).parquet(place))
+        fresh = (spark.read.schema(_ORDERS).parquet(place).groupBy(_PART)
+                      .agg(*[_total(c) for c in _SUMS if c != "Lines"], F.count("OrderId").alias("Orders"))
+                      .withColumn("orders_in", F.lit(number)))
+        (parts.join(touched, _PART, "left_anti").unionByName(fresh).coalesce(1)
+              .write.mode("overwrite").parquet(f"{location}/parts/batch={number}"))
 
     return (month_changes(lines).writeStream.outputMode("update").foreachBatch(fold_in)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _months(spark: SparkSession, location: str, number: int) -> DataFrame:
-    """The months as batch ``number`` left them."""
-    path = f"{location}/months/batch={number}"
-    return spark.read.schema(_MONTHS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _MONTHS)
+def _parts(spark: SparkSession, location: str, number: int) -> DataFrame:
+    """The parts as batch ``number`` left them."""
+    path = f"{location}/parts/batch={number}"
+    return spark.read.schema(_PARTS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _PARTS)
 
 
 def read_month_totals(spark: SparkSession, location: str) -> DataFrame:
     """The current monthly totals written by :func:`start_month_totals`."""
-    number = 0
-    while path_exists(spark, f"{location}/months/batch={number}/_SUCCESS"):
-        number += 1
-    return (_months(spark, location, number - 1)
+    batches = sorted((int(name.partition("=")[2]) for name in folder_names(spark, f"{location}/parts") if name.startswith("batch=")), reverse=True)
+    finished = next((n for n in batches if path_exists(spark, f"{location}/parts/batch={n}/_SUCCESS")), -1)
+    return (_parts(spark, location, finished).groupBy("OrderMonth")
+            .agg(F.when(F.sum("SalesValues") > 0, F.sum("Sales")).cast(MONEY_SUM).alias("TotalSales"),
+                 F.when(F.sum("ProfitValues") > 0, F.sum("Profit")).cast(MONEY_SUM).alias("TotalProfit"),
+                 F.sum("Orders").alias("OrderCount"))
             .select(month_label("OrderMonth").alias("YearMonth"), "TotalSales", "TotalProfit", "OrderCount").orderBy("YearMonth"))
