@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck import schema as S
@@ -62,6 +62,7 @@ class FactStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._markers: dict[str, Row] = {}  # marker files never change, so each is read once
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -70,9 +71,11 @@ class FactStore:
     def _finished(self) -> list:
         """A row per finished run: its name, the extracts it applied with their digests, and what it replaces."""
         path = self._path("applied")
-        if not path_exists(self.spark, path):
-            return []
-        return self.spark.read.schema(_MARKER).json(path).collect()
+        new = [n for n in folder_names(self.spark, path) if n.endswith(".json") and n[0] != "." and n[:-5] not in self._markers]
+        if new:
+            self._markers |= {run.run: run for run in self.spark.read.schema(_MARKER).json([f"{path}/{n}" for n in new])
+                              .withColumn("number", F.coalesce("number", F.lit(0))).collect()}
+        return list(self._markers.values())
 
     def applied(self) -> dict[str, str | None]:
         """The extracts applied so far, each with the digest of its rows if that was given."""
@@ -93,10 +96,14 @@ class FactStore:
     def _append(self, df: DataFrame, name: str, run: str) -> None:
         df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self._path(name))
 
+    def _any_rows(self, name: str) -> bool:
+        """Whether any run, finished or not, has written rows to log ``name``."""
+        return any(n.startswith("run=") for n in folder_names(self.spark, self._path(name)))
+
     def _log(self, name: str, schema: str, also: str | None = None) -> DataFrame:
         """Rows of log ``name`` from finished runs, and from the run ``also``."""
         path = self._path(name)
-        if not path_exists(self.spark, path):
+        if not self._any_rows(name):
             return self.spark.createDataFrame([], schema + ", run string")
         runs = [run.run for run in self._finished()] + ([also] if also else [])
         return self.spark.read.parquet(path).where(F.col("run").isin(runs))
@@ -127,7 +134,10 @@ class FactStore:
         single = latest_per_key(versions, ["OrderItemId", "extracted_at"], "extracted_at")
         prepared = with_date_keys(single).withColumn("Reason", reject_reason())
         self._append(prepared.select(*_LINE_COLUMNS), "versions", run)
-        added = self.spark.read.parquet(self._path("versions")).where(F.col("run") == run)
+        written = self._path(f"versions/run={run}")
+        if not path_exists(self.spark, written):  # no rows
+            return self._finish(run, extracts, digests)
+        added = self.spark.read.parquet(written)
 
         known = self._log("spellings", "ColumnName string, Spelling string, Fold string")
         seen = (added.select(*_KEY_COLUMNS)
@@ -158,7 +168,7 @@ class FactStore:
 
     def fact(self) -> DataFrame:
         """Fact rows of the newest version of every applied line, resolved from all versions."""
-        if not path_exists(self.spark, self._path("versions")):
+        if not self._any_rows("versions"):
             return self.spark.createDataFrame([], "OrderItemId long")
         return fact_rows(self._with_member_keys(latest_line_versions(self._versions()).where(F.col("Reason").isNull())))
 
@@ -179,9 +189,9 @@ class FactStore:
     # -- the stored table ----------------------------------------------------
     def _stored(self) -> tuple[int, dict[str, str]]:
         """The last run that the stored table covers, and the folder that holds each of its years."""
-        covered = max((int(name[:-5]) for name in folder_names(self.spark, self._path("tables")) if name[0] != "."), default=0)
-        if not covered:
-            return 0, {}
+        covered = max((int(name[:-5]) for name in folder_names(self.spark, self._path("tables")) if name[0] != "."), default=-1)
+        if covered < 0:
+            return covered, {}
         return covered, json.loads(self.spark.read.text(self._path(f"tables/{covered}.json"), wholetext=True).first()[0])
 
     def _lines(self, folders: dict[str, str]) -> DataFrame:
@@ -199,7 +209,7 @@ class FactStore:
         covered, years = self._stored()
         runs = self._finished()
         new = [run for run in runs if run.number > covered and run.extracts]
-        if new:
+        if new and self._any_rows("versions"):
             years = self._renewed(new, years)
             put_file(self.spark, self._path(f"tables/{max(run.number for run in runs)}.json"), json.dumps(years))
         if not years:

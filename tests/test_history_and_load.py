@@ -239,5 +239,16 @@ def test_a_line_that_changes_its_year_is_kept_once(spark, odd):
         grown = grown.unionByName(newer)
     merged = merge_extracts(grown, location)
     _same_fact(merged, merge_extracts(grown, _fresh(spark, "merge")))
-    assert merged.count() == first.select("OrderItemId").distinct().count() - 1
+    assert merged.count() == len(first.collect()) - 1
     assert FactStore(spark, location).rejects().count() == 1
+
+
+def test_a_batch_without_rows_counts_as_applied(spark, odd):
+    lines, store = read_order_lines(spark, odd), FactStore(spark, _fresh(spark, "merge"))
+    store.apply(lines.limit(0), ["nothing"])
+    assert store.compact().isEmpty() and store.rejects().isEmpty() and set(store.applied()) == {"nothing"}
+    store.apply(lines, ["all"])
+    _same_fact(store.compact(), jobs.fact_orders(spark, odd))
+    store.apply(lines.limit(0), ["nothing again"])
+    _same_fact(store.compact(), jobs.fact_orders(spark, odd))
+    assert set(FactStore(spark, store.location).applied()) == {"nothing", "all", "nothing again"}
