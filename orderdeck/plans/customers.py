@@ -81,53 +81,89 @@ def rolling_active_customers(star: Star, days: int = 365) -> DataFrame:
 
 # --- customers recorded twice ------------------------------------------------------
 
-BLOCK_ROWS = 2000  # texts that share a piece and are compared in one task
+BLOCK_ROWS = 2000  # texts that share a key and are compared in one task
+TASK_TEXTS = 5000  # texts whose keys one task makes
 
 
-def _pieces(text: Column, limit: int, own: bool) -> Column:
+def _keys(text: Column, limit: int, cut: int, own: bool) -> Column:
     """Keys under which texts within ``limit`` edits meet.
 
-    A text is cut into one piece more than there may be edits, so one piece at
-    least stays whole. The ``own`` pieces of a text are looked up among the
-    substrings of texts as long or up to ``limit`` longer, near the same place.
+    If a text is cut in two (after ``cut`` eighths), one part at least has no
+    more than half of the edits. Two such parts become equal when each loses
+    that many characters, so the keys of a part are what is left of it. The
+    ``own`` parts of a text are looked up among the beginnings and ends of
+    texts as long or up to ``limit`` longer.
     """
+    few = limit // 2
+
     @F.arrow_udf("array<string>")
     def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(_keys(t.as_py(), limit, own)) for t in texts], pa.list_(pa.string()))
+        def shortened(part: str, found: set[str]) -> set[str]:
+            found, last = found | {part}, {part}
+            for _ in range(few):
+                last = {p[:i] + p[i + 1:] for p in last for i in range(len(p))}
+                found |= last
+            return found
+
+        def of(text: str) -> list[str]:
+            size = len(text)
+            parts = [(n * cut // 8, n - n * cut // 8) for n in ([size] if own else range(max(0, size - limit), size + 1))]
+            spare = range(0, 1) if own else range(-few, few + 1)
+            starts = {n + more for n, _ in parts for more in spare if 0 <= n + more <= size}
+            ends = {n + more for _, n in parts for more in spare if 0 <= n + more <= size}
+            first, second = set(), set()
+            for n in starts:
+                first = shortened(text[:n], first)
+            for n in ends:
+                second = shortened(text[size - n:], second)
+            return ["<" + k for k in first] + [">" + k for k in second]
+
+        return pa.array([of(t.as_py()) for t in texts], pa.list_(pa.string()))
 
     return keys(text)
 
 
-def _keys(text: str, limit: int, own: bool) -> set[str]:
-    found = set()
-    for length in [len(text)] if own else range(max(0, len(text) - limit), len(text) + 1):
-        longer = len(text) - length
-        for piece in range(limit + 1):
-            start, end = length * piece // (limit + 1), length * (piece + 1) // (limit + 1)
-            for shift in range(-((limit - longer) // 2), (limit + longer) // 2 + 1):
-                if 0 <= start + shift and end + shift <= len(text):
-                    found.add(f"{length}/{piece}/{text[start + shift:end + shift]}")
-                if own:
-                    break
-            if own:
-                found.add(f"{length}/{piece}/{text[start:end]}")
-    return found
+def _best_cut(texts: DataFrame) -> int:
+    """After how many eighths to cut ``texts``, so that the fewest pairs share a part."""
+    size = F.length("text")
+    parts = []
+    for cut in range(2, 7):
+        at = F.floor(size * cut / 8).cast("int")
+        parts += [F.struct(F.lit(cut).alias("cut"), F.xxhash64(F.lit(side), part).alias("part"))
+                  for side, part in (("<", F.substring("text", 1, at)), (">", F.substring("text", at + 1, size)))]
+    pairs = texts.select(F.inline(F.array(*parts))).groupBy("cut", "part").count().groupBy("cut").agg(F.sum(F.col("count").cast("double") ** 2).alias("pairs"))
+    best = pairs.orderBy("pairs", "cut").first()
+    return best["cut"] if best else 4
+
+
+def compared_texts(texts: DataFrame, limit: int) -> DataFrame:
+    """Pairs of texts, ``a`` and ``b``, that may be within ``limit`` edits, some of them repeated.
+
+    Keys that very many texts share are cut into shares, so that no task compares more than
+    about ``BLOCK_ROWS`` of them with each text that asks.
+    """
+    # Each text has many keys, so a small table is worth many tasks.
+    texts, cut = texts.repartition(texts.count() // TASK_TEXTS + 1), _best_cut(texts)
+
+    def keyed(own: bool, name: str) -> DataFrame:
+        return texts.select(F.col("text").alias(name), F.explode(_keys(F.col("text"), limit, cut, own)).alias("key")).select(F.xxhash64("key").alias("key"), name)
+
+    held = persist_table(keyed(True, "a"), fresh_location(texts.sparkSession, "text-keys"))
+    # Few keys are so common; all others have one share.
+    common = held.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("shares")).where("shares > 1")
+    shares = F.coalesce("shares", F.lit(1))
+    held = held.join(common, "key", "left").select("key", F.pmod(F.xxhash64("a"), shares).cast("int").alias("share"), "a")
+    asked = keyed(False, "b").join(common, "key", "left").select("key", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), "b")
+    # Stored texts take far less room than texts in memory, so their size is no reason to broadcast them.
+    return held.hint("merge").join(asked, ["key", "share"]).where("a != b").select("a", "b")
 
 
 def close_texts(texts: DataFrame, limit: int) -> DataFrame:
     """Pairs of different texts within ``limit`` edits: ``a``, ``b`` (a < b) and ``distance``.
 
-    ``texts`` has one column ``text`` without nulls or repeats. Pieces that very many texts
-    share are cut into shares, so that no task compares more than about ``BLOCK_ROWS`` of them
-    with each text that asks.
+    ``texts`` has one column ``text`` without nulls or repeats.
     """
-    spark = texts.sparkSession
-    index = persist_table(texts.select("text", F.explode(_pieces(F.col("text"), limit, True)).alias("key")), fresh_location(spark, "text-pieces"))
-    sizes = index.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("shares"))
-    held = index.join(sizes, "key").select("key", F.pmod(F.xxhash64("text"), F.col("shares")).cast("int").alias("share"), F.col("text").alias("a"))
-    asked = texts.select(F.col("text").alias("b"), F.explode(_pieces(F.col("text"), limit, False)).alias("key"))
-    asked = asked.join(sizes, "key").select("key", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "b")
-    near = held.join(asked, ["key", "share"]).where("a != b").select("a", "b", F.levenshtein("a", "b", limit).alias("distance")).where("distance >= 0")
+    near = compared_texts(texts, limit).withColumn("distance", F.levenshtein("a", "b", limit)).where("distance >= 0")
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance").distinct()
 
 
@@ -145,6 +181,6 @@ def similar_customers(dim_customer: DataFrame, limit: int = 3) -> DataFrame:
     same = named.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(0).alias("distance")).groupBy("a", "b", "distance").count().where("count > 1").drop("count")
     near = close_texts(named.select("text").distinct(), limit).unionByName(same)
     one, two = named.select(F.col("CustomerId").alias("one"), F.col("text").alias("a")), named.select(F.col("CustomerId").alias("two"), F.col("text").alias("b"))
-    pairs = near.join(one, "a").join(two, "b").where("one != two")
+    pairs = near.join(one.hint("merge"), "a").join(two.hint("merge"), "b").where("one != two")
     return (pairs.select(F.least("one", "two").alias("CustomerA"), F.greatest("one", "two").alias("CustomerB"), F.col("distance").alias("Distance"))
                  .distinct().orderBy("CustomerA", "CustomerB"))

@@ -98,3 +98,10 @@ def test_similar_customers(spark):
     names = ["CustomerId", "CustomerFname", "CustomerLname", "CustomerCity", "CustomerZipcode"]
     found = customers.similar_customers(spark.createDataFrame(people, "CustomerId long, " + ", ".join(f"{n} string" for n in names[1:])))
     assert list(map(tuple, found.collect())) == [(1, 2, 0), (1, 3, 2), (2, 3, 2)]
+
+
+def test_few_texts_are_compared_though_many_share_names(spark):
+    rng = random.Random(3)
+    texts = {f"maria ruiz-{rng.choice(['leon', 'lima', 'jaen'])} {rng.randrange(10 ** 8):08d}" for _ in range(1500)}
+    compared = customers.compared_texts(spark.createDataFrame([(t,) for t in texts], "text string"), 3)
+    assert compared.count() < len(texts) ** 2 / 4
