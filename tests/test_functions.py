@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderdeck.functions.dates import date_key, parse_us_datetime
 from orderdeck.functions.text import fold_spelling, fold_text
 from orderdeck.operators.positions import equal_count_bucket, global_positions, ntile_over
+from orderdeck.operators.versions import first_per_key, latest_line_versions
 
 
 def test_parse_us_datetime(spark):
@@ -62,3 +63,20 @@ def test_equal_count_bucket_sizes(spark):
     got = [r["b"] for r in df.select(equal_count_bucket(F.col("pos"), F.lit(23), 4).alias("b"))
            .orderBy("pos").collect()]
     assert got == [1] * 6 + [2] * 6 + [3] * 6 + [4] * 5
+
+
+def test_rows_per_key_are_picked_with_one_sort(spark):
+    lines = spark.createDataFrame([(1, 10, 7, "a"), (1, 20, 7, "b"), (2, 10, 7, "b"), (2, 10, 7, "b"), (3, 5, 8, None)],
+                                  "OrderItemId long, extracted_at long, member long, name string")
+    latest = latest_line_versions(lines)
+    first = first_per_key(lines.select("member", "name", "OrderItemId"), "member", "OrderItemId")
+    assert sorted(tuple(r)[:2] for r in latest.collect()) == [(1, 20), (2, 10), (3, 5)]
+    assert {r.member: r.OrderItemId for r in first.collect()} == {7: 1, 8: 3}
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines()
+
+    assert sum("Sort [" in step for step in plan(latest)) == 1
+    # All rows of the table are hashed first; only what differs is sorted.
+    steps = plan(first)
+    assert max(i for i, step in enumerate(steps) if "HashAggregate" in step) > max(i for i, step in enumerate(steps) if "Sort [" in step)
