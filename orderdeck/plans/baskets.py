@@ -15,6 +15,7 @@ from orderdeck.session import fresh_location
 from orderdeck.sources.storage import persist_table
 
 MIN_SHARED_ORDERS = 2
+TREE_BASKETS = 50_000  # baskets that one task turns into frequent-pattern trees
 
 
 def product_pairs(star: Star, min_orders: int = MIN_SHARED_ORDERS) -> DataFrame:
@@ -45,7 +46,8 @@ def product_itemsets(star: Star, min_orders: int = MIN_SHARED_ORDERS) -> DataFra
     """For every set of three or more products bought together, how likely each of them joins the others.
 
     Sets are found by growing frequent-pattern trees, which Spark builds per
-    group of products, so no task needs all orders.
+    group of products. Baskets and groups are as many as the orders ask for, as
+    stored baskets are small and would else meet in a few tasks.
     """
     spark = star.fact.sparkSession
     held = star.fact.where("OrderId is not null and ProductCardId is not null").select("OrderId", "ProductCardId").distinct()
@@ -54,7 +56,8 @@ def product_itemsets(star: Star, min_orders: int = MIN_SHARED_ORDERS) -> DataFra
     if orders < min_orders:
         return spark.createDataFrame([], "Others string, NextProduct long, OrderCount long, SupportPct double, ConfidencePct double, Lift double")
     # Half an order below the limit, so that rounding can't exclude sets that just reach it.
-    found = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / orders).fit(baskets).freqItemsets
+    parts = -(-orders // TREE_BASKETS)
+    found = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / orders, numPartitions=parts).fit(baskets.repartition(parts)).freqItemsets
     name = lambda items: F.array_join(F.sort_array(items), ",")
     sets = persist_table(found.select(F.sort_array("items").alias("items"), "freq"), fresh_location(spark, "itemsets"))
     rules = (sets.where(F.size("items") >= 3).select("items", "freq", F.explode("items").alias("NextProduct"))

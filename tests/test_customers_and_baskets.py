@@ -105,3 +105,18 @@ def test_few_texts_are_compared_though_many_share_names(spark):
     texts = {f"maria ruiz-{rng.choice(['leon', 'lima', 'jaen'])} {rng.randrange(10 ** 8):08d}" for _ in range(1500)}
     compared = customers.compared_texts(spark.createDataFrame([(t,) for t in texts], "text string"), 3)
     assert compared.count() < len(texts) ** 2 / 4
+
+
+def test_itemset_trees_are_spread_by_orders(spark, odd, held, monkeypatch):
+    used = []
+    grow = baskets.FPGrowth
+
+    def watched(**settings):
+        used.append(settings.get("numPartitions", 1))
+        return grow(**settings)
+
+    want = set(map(tuple, jobs.product_itemsets(spark, odd).collect()))
+    monkeypatch.setattr(baskets, "FPGrowth", watched)
+    monkeypatch.setattr(baskets, "TREE_BASKETS", 100)
+    assert set(map(tuple, jobs.product_itemsets(spark, odd).collect())) == want
+    assert used == [-(-len(held) // 100)] and used[0] > 1
