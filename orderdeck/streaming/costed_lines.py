@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderdeck.session import state_on_disk
 from orderdeck.streaming.line_state import read_log
 
 MATCH_DAYS = 30
@@ -34,8 +35,9 @@ def start_costed_lines(lines: DataFrame, costs: DataFrame, path: str, checkpoint
     def store(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
-    return (costed_lines(lines, costs).writeStream.outputMode("append").foreachBatch(store)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_on_disk(lines.sparkSession):
+        return (costed_lines(lines, costs).writeStream.outputMode("append").foreachBatch(store)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_costed_lines(spark: SparkSession, path: str) -> DataFrame:

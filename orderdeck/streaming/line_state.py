@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderdeck.session import state_on_disk
 from orderdeck.sources.storage import path_exists
 
 
@@ -30,8 +31,9 @@ def start_log(changes: DataFrame, path: str, checkpoint: str):
     def store(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
-    return (changes.writeStream.outputMode("update").foreachBatch(store)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_on_disk(changes.sparkSession):
+        return (changes.writeStream.outputMode("update").foreachBatch(store)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:

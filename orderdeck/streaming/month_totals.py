@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderdeck.functions.dates import key_month, month_label
 from orderdeck.plans.lines import reject_reason, with_date_keys
 from orderdeck.plans.reports import MONEY_SUM
+from orderdeck.session import state_on_disk
 from orderdeck.sources.storage import folder_names, path_exists, persist_table
 from orderdeck.streaming.line_state import changed_lines
 
@@ -47,9 +48,8 @@ def month_changes(lines: DataFrame) -> DataFrame:
                    .where(F.col("OrderMonth").isNotNull()))
 
 
-def _per_order(rows: DataFrame, ids: int) -> DataFrame:
-    return (rows.groupBy("OrderMonth", "OrderId").agg(*[_total(c) for c in _SUMS])
-                .withColumn("Part", F.floor(F.col("OrderId") / ids)))
+def _per_order(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_PART, "OrderId").agg(*[_total(c) for c in _SUMS])
 
 
 def _total(name: str) -> Column:
@@ -66,7 +66,8 @@ def start_month_totals(lines: DataFrame, location: str, checkpoint: str, part_id
     spark = lines.sparkSession
 
     def fold_in(batch: DataFrame, number: int) -> None:
-        changes = persist_table(_per_order(batch, part_ids), f"{location}/changes/batch={number}")
+        placed = batch.withColumn("Part", F.floor(F.col("OrderId") / part_ids))
+        changes = persist_table(_per_order(placed), f"{location}/changes/batch={number}")
         touched = changes.select(_PART).distinct()
         parts = _parts(spark, location, number - 1)
         held = [f"{location}/orders/batch={r.orders_in}/OrderMonth={r.OrderMonth}/Part={r.Part}"
@@ -75,7 +76,8 @@ def start_month_totals(lines: DataFrame, location: str, checkpoint: str, part_id
         if held:
             rows = rows.unionByName(spark.read.schema(_ORDERS).option("basePath", f"{location}/orders").parquet(*held).select(changes.columns))
         place = f"{location}/orders/batch={number}"
-        (_per_order(rows, part_ids).where("Lines != 0").hint("rebalance", *_PART)
+        # A part meets in one task and becomes one file. Micro-batches ignore hints to rebalance.
+        (_per_order(rows.repartition(*_PART)).where("Lines != 0")
              .write.mode("overwrite").partitionBy(_PART).parquet(place))
         fresh = (spark.read.schema(_ORDERS).parquet(place).groupBy(_PART)
                       .agg(*[_total(c) for c in _SUMS if c != "Lines"], F.count("OrderId").alias("Orders"))
@@ -83,8 +85,9 @@ def start_month_totals(lines: DataFrame, location: str, checkpoint: str, part_id
         (parts.join(touched, _PART, "left_anti").unionByName(fresh).coalesce(1)
               .write.mode("overwrite").parquet(f"{location}/parts/batch={number}"))
 
-    return (month_changes(lines).writeStream.outputMode("update").foreachBatch(fold_in)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        return (month_changes(lines).writeStream.outputMode("update").foreachBatch(fold_in)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _parts(spark: SparkSession, location: str, number: int) -> DataFrame:
