@@ -11,6 +11,7 @@ from orderdeck.session import STATE_STORE, fresh_location
 from orderdeck.sources.tables import read_order_lines
 from orderdeck.streaming.month_totals import read_month_totals, start_month_totals
 from orderdeck.streaming.sources import order_line_stream, run_until_drained
+from tests.made_up import order_lines
 
 
 def _by_month(lines) -> list[tuple]:
@@ -47,13 +48,13 @@ def test_a_correction_writes_only_the_parts_it_touches(spark, odd):
     assert parts.where("orders_in = 1").count() in (1, 2) and parts.where("orders_in = 0").count() > 50
 
 
-def test_each_part_is_one_file_and_state_is_on_disk(spark, odd):
+def test_each_part_is_one_file_and_state_is_on_disk(spark):
     plain = spark.newSession()
     plain.conf.unset(STATE_STORE)
     place = fresh_location(spark, "month-files")
-    read_order_lines(plain, odd).coalesce(1).write.parquet(f"{place}/landed")
-    run_until_drained(start_month_totals(order_line_stream(plain, f"{place}/landed"), place, f"{place}/checkpoint", part_ids=5000))
+    order_lines(plain, 2400).coalesce(1).write.parquet(f"{place}/landed")
+    run_until_drained(start_month_totals(order_line_stream(plain, f"{place}/landed"), place, f"{place}/checkpoint", part_ids=400))
     files = spark.read.parquet(f"{place}/orders/batch=0").select("OrderMonth", "Part", F.input_file_name().alias("file")).distinct()
-    assert files.count() == files.select("OrderMonth", "Part").distinct().count() > 30
+    assert files.count() == files.select("OrderMonth", "Part").distinct().count() == 36
     assert plain.conf.get(STATE_STORE, None) is None
     assert "RocksDB" in "".join(r.value for r in spark.read.text(f"{place}/checkpoint/offsets").collect())
