@@ -60,13 +60,18 @@ def load_versioned_warehouse(order_lines: DataFrame, location: str) -> DataFrame
     target = f"{location}/{version}"
     parts = build_parts(order_lines, workdir=f"{target}/_work")
     star = star_from_parts(parts)
-    lines = fact_lines(parts.prepared).select("OrderItemId", "CustomerId", "ProductCardId", ORDER_TS, *S.CUSTOMER_ATTRIBUTES, *S.PRODUCT_ATTRIBUTES)
-    lines = number_versions(number_versions(lines, "CustomerId", S.CUSTOMER_ATTRIBUTES, "CustomerVersion"), "ProductCardId", S.PRODUCT_ATTRIBUTES, "ProductVersion")
-    lines = persist_table(lines, f"{target}/_work/versions")
-    customers = persist_table(versions_table(lines, "CustomerId", S.CUSTOMER_ATTRIBUTES, "CustomerVersion"), f"{target}/CustomerVersions")
-    products = persist_table(versions_table(lines, "ProductCardId", S.PRODUCT_ATTRIBUTES, "ProductVersion"), f"{target}/ProductVersions")
-    numbers = lines.select("OrderItemId", "CustomerVersion", "ProductVersion")
-    fact = persist_table(star.fact.select(*S.FACT_COLUMNS).join(numbers, "OrderItemId", "left"), f"{target}/FactOrders")
+    lines = fact_lines(parts.prepared)
+
+    def versions(key: str, attributes: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+        """The version number of each line, and the stored versions. Lines carry no attributes of other members."""
+        own = lines.select("OrderItemId", key, ORDER_TS, *attributes)
+        own = persist_table(number_versions(own, key, attributes, name), f"{target}/_work/{name}")
+        return own.select("OrderItemId", name), persist_table(versions_table(own, key, attributes, name), f"{target}/{name}s")
+
+    of_customer, customers = versions("CustomerId", S.CUSTOMER_ATTRIBUTES, "CustomerVersion")
+    of_product, products = versions("ProductCardId", S.PRODUCT_ATTRIBUTES, "ProductVersion")
+    numbered = star.fact.select(*S.FACT_COLUMNS).join(of_customer, "OrderItemId", "left").join(of_product, "OrderItemId", "left")
+    fact = persist_table(numbered, f"{target}/FactOrders")
     for name, table in [("DimDate", star.dim_date), ("DimRegion", star.dim_region), ("DimShipping", star.dim_shipping), ("Rejects", star.rejects)]:
         table.write.parquet(f"{target}/{name}")
     named = join_spread(join_spread(fact, customers.drop("ValidFrom", "ValidTo"), ["CustomerId", "CustomerVersion"]),

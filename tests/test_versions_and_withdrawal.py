@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from orderdeck import jobs
 from orderdeck import schema as S
 from orderdeck.operators.spread import join_spread
+from orderdeck.plans import versioned
 from orderdeck.plans.dashboard import order_details
 from orderdeck.plans.lines import ORDER_TS, prepare_lines
 from orderdeck.plans.load import largest_extract, load_warehouse, read_star, current_version, withdraw_extract
 from orderdeck.session import fresh_location
 from orderdeck.sources.tables import read_order_lines
+from tests.made_up import order_lines
 
 
 def test_lines_belong_to_the_versions_valid_when_ordered(spark, odd):
@@ -31,6 +33,19 @@ def test_lines_belong_to_the_versions_valid_when_ordered(spark, odd):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_lines_move_with_the_attributes_of_one_member_at_a_time(spark, monkeypatch):
+    moved, number = {}, versioned.number_versions
+
+    def watched(lines, key, *rest):
+        moved[key] = set(lines.columns)
+        return number(lines, key, *rest)
+
+    monkeypatch.setattr(versioned, "number_versions", watched)
+    found = versioned.load_versioned_warehouse(order_lines(spark, 60), fresh_location(spark, "test-versions"))
+    assert found.count() == 60 and found.agg(F.max("ProductVersion")).first()[0] > 1
+    assert not moved["CustomerId"] & set(S.PRODUCT_ATTRIBUTES) and not moved["ProductCardId"] & set(S.CUSTOMER_ATTRIBUTES)
+
+
 def test_withdrawing_an_extract(spark, odd):
     lines, location = read_order_lines(spark, odd), fresh_location(spark, "test-withdrawal")
     load_warehouse(lines, location)
