@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions.dates import date_key, parse_us_datetime
 from orderdeck.functions.text import fold_spelling, fold_text
+from orderdeck.operators import versions
 from orderdeck.operators.positions import equal_count_bucket, global_positions, ntile_over
 from orderdeck.operators.versions import first_per_key, latest_line_versions
+from orderdeck.session import fresh_location
 
 
 def test_parse_us_datetime(spark):
@@ -80,3 +82,20 @@ def test_rows_per_key_are_picked_with_one_sort(spark):
     # All rows of the table are hashed first; only what differs is sorted.
     steps = plan(first)
     assert max(i for i, step in enumerate(steps) if "HashAggregate" in step) > max(i for i, step in enumerate(steps) if "Sort [" in step)
+
+
+def test_only_lines_with_several_rows_are_moved(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 5), (3, 5), (4, 7), (None, 1), (None, 2)], "OrderItemId long, extracted_at long")
+    pick, moved = versions.latest_line_versions, []
+
+    def watched(rows):
+        moved.append(rows.count())
+        return pick(rows)
+
+    monkeypatch.setattr(versions, "latest_line_versions", watched)
+    want = [(1, 20), (2, 10), (3, 5), (4, 7), (None, 2)]
+    for limit in (versions.SENT_IDS, 0):
+        monkeypatch.setattr(versions, "SENT_IDS", limit)
+        found = versions.latest_of_repeated(lines, fresh_location(spark, "test-repeated"))
+        assert sorted(map(tuple, found.collect()), key=str) == want
+    assert moved == [6, 8]
