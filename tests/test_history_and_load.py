@@ -15,7 +15,10 @@ from orderdeck.plans import models
 from orderdeck.plans.lines import ORDER_TS, prepare_lines, reject_reason, with_date_keys
 from orderdeck.plans.load import fact_partitioned_write, load_warehouse, publish_reports
 from orderdeck.plans.merge import FactStore, merge_extract_files, merge_extracts
+from orderdeck.plans.star import load_star, read_star
+from orderdeck.session import fresh_location
 from orderdeck.sources.tables import read_order_lines
+from tests.made_up import order_lines
 
 
 def _fresh(spark, name):
@@ -252,3 +255,15 @@ def test_a_batch_without_rows_counts_as_applied(spark, odd):
     store.apply(lines.limit(0), ["nothing again"])
     _same_fact(store.compact(), jobs.fact_orders(spark, odd))
     assert set(FactStore(spark, store.location).applied()) == {"nothing", "all", "nothing again"}
+
+
+def test_fact_rows_are_stored_by_day_without_moving(spark):
+    location = fresh_location(spark, "test-layout")
+    load_star(order_lines(spark, 400).repartitionByRange(4, "OrderItemId"), location)
+    files = {}
+    for row in read_star(spark, location).fact.select("OrderItemId", "OrderDateKey", F.input_file_name().alias("file")).collect():
+        files.setdefault(row.file, []).append((row.OrderDateKey, row.OrderItemId))
+    assert len(files) > 1 and sum(map(len, files.values())) == 400
+    for rows in files.values():
+        ids = [i for _, i in rows]
+        assert rows == sorted(rows) and max(ids) - min(ids) + 1 == len(ids)
