@@ -23,6 +23,7 @@ def test_parse_us_datetime(spark):
         "2/30/2016 4:10": None, "n/a": None, "": None, "2016-07-04 10:15": None,
         "13/1/2016 1:00": None, "1/1/2016 24:00": None, "1/1/2016 23:60": None,
         "1/1/2016 23:5": None, " 1/1/2016 2:00": None, "1/1/20161 2:00": None, None: None,
+        "1/1/2016 2:00\n": None, "1/1/2016 2:00 ": None, "0/1/2016 2:00": None, "2/29/2015 2:00": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", parse_us_datetime("s").alias("t")).collect()}

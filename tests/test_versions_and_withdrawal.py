@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderdeck import jobs
 from orderdeck import schema as S
 from orderdeck.operators.spread import join_spread
-from orderdeck.plans import versioned
+from orderdeck.plans import load, versioned
 from orderdeck.plans.dashboard import order_details
 from orderdeck.plans.lines import ORDER_TS, prepare_lines
 from orderdeck.plans.load import largest_extract, load_warehouse, read_star, current_version, withdraw_extract
@@ -71,6 +71,22 @@ def test_withdrawing_an_extract(spark, odd):
     assert {r[0]: r[1:] for r in withdraw_extract(lines, location, extract).collect()}.keys() == want.keys()
 
 
+def test_withdrawing_keeps_the_prepared_lines_of_other_extracts(spark, monkeypatch):
+    first, location = order_lines(spark, 60), fresh_location(spark, "test-withdrawal")
+    again = first.where("OrderItemId < 9").withColumn("extracted_at", F.lit("2017-01-08").cast(first.schema["extracted_at"].dataType)).withColumn("Sales", F.col("Sales") + 1)
+    lines = first.unionByName(again)
+    audited, audit = [], load.audit_load
+    monkeypatch.setattr(load, "audit_load", lambda parts, star: audited.append(star) or audit(parts, star))
+    load_warehouse(lines, location)
+    monkeypatch.setattr(load, "build_parts", lambda *_, **__: pytest.fail("all lines were prepared anew"))
+    found = withdraw_extract(lines, location, "2017-01-08 00:00:00.000000")
+    assert {(r.OrderItemId, int(r.SalesBefore), int(r.SalesAfter)) for r in found.collect()} == {(i, 4, 3) for i in range(9)}
+    fact = read_star(spark, f"{location}/{current_version(spark, location)}").fact
+    assert fact.count() == 60 and fact.where("Sales <> 3").isEmpty()
+    # Customers are built once: the audit reads what was stored.
+    assert len(audited) == 2 and all("DimCustomer" in file for star in audited for file in star.dim_customer.inputFiles())
+
+
 @pytest.fixture
 def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
